@@ -1,0 +1 @@
+"""Structured Streaming jobs: continuous ingestion, classification and index maintenance."""
