@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexibayes.operators.counts import doc_term_counts_from_arrays
+from lexibayes.session import cut_lineage
 
 SMOOTHINGS = ("compat", "laplace")
 
@@ -99,21 +100,32 @@ def prune_rare_terms(counts: DataFrame, min_count: int, by: list[str] | None = N
 
 def train_from_counts(class_counts: DataFrame, counts: DataFrame, smoothing: str = "compat",
                       total_terms: int | None = None, min_count: int = 1,
-                      by: list[str] | None = None) -> NaiveBayesModel:
+                      by: list[str] | None = None, materialize: bool = True) -> NaiveBayesModel:
     """Build the model from class document counts (label, n_docs) and class-term counts (label, term, n).
 
     With `by`, one independent model is trained per group of the given key columns
     (folds, settings, training fractions) in the same pass. A class with documents
     but no terms gets D_c = L_c = 0 and is still scored. Training on a set with no
-    terms fails when the model is evaluated.
+    terms fails.
+
+    With `materialize` (the default) the counts and the class table are computed
+    once and stored in the checkpoint folder, as fitting a model does: every later
+    use (totals, weights, scoring) reads them instead of re-counting the corpus.
+    Pass False when the counts are already stored tables.
     """
     if smoothing not in SMOOTHINGS:
         raise ValueError(f"smoothing must be one of {SMOOTHINGS}, not {smoothing!r}")
     by = list(by or [])
     counts = prune_rare_terms(counts, min_count, by)
+    if materialize:
+        counts = cut_lineage(counts)
+        class_counts = cut_lineage(class_counts, 1)
     stats = counts.groupBy(*by, "label").agg(F.count("*").alias("n_terms"), F.sum("n").alias("n_tokens"))
     doc_totals = class_counts.groupBy(*by).agg(F.sum("n_docs").alias("_n_all"))
-    term_totals = counts.groupBy(*by).agg(F.sum("n").alias("_tokens"), F.count_distinct("term").alias("_vocab"))
+    totals = [F.sum("n").alias("_tokens")]
+    if smoothing == "laplace":
+        totals.append(F.count_distinct("term").alias("_vocab"))
+    term_totals = counts.groupBy(*by).agg(*totals)
     classes = _with_totals(_with_totals(class_counts.join(stats, by + ["label"], "left"), doc_totals, by),
                            term_totals, by)
     tokens = F.lit(total_terms).cast("bigint") if total_terms is not None else F.coalesce("_tokens", F.lit(0))
@@ -136,6 +148,8 @@ def train_from_counts(class_counts: DataFrame, counts: DataFrame, smoothing: str
         denom.alias("denom"),
         unseen.alias("unseen_log"),
     ).withColumn("class_idx", F.row_number().over(Window.partitionBy(*by).orderBy("label")))
+    if materialize:
+        classes = cut_lineage(classes, 1)
     log_prob = F.ln((F.col("n") + 1) / F.col("denom"))
     weights = counts.join(classes.select(*by, "label", "denom", "unseen_log"), by + ["label"]).select(
         *by, "label", "term", "n", log_prob.alias("log_prob"), (log_prob - F.col("unseen_log")).alias("weight"))
@@ -143,14 +157,14 @@ def train_from_counts(class_counts: DataFrame, counts: DataFrame, smoothing: str
 
 
 def train(train_docs: DataFrame, smoothing: str = "compat", total_terms: int | None = None,
-          min_count: int = 1, by: list[str] | None = None) -> NaiveBayesModel:
+          min_count: int = 1, by: list[str] | None = None, materialize: bool = True) -> NaiveBayesModel:
     """Train on documents carrying `label` and a `terms` array (see operators.terms.term_arrays)."""
     by = list(by or [])
     class_counts = train_docs.groupBy(*by, "label").agg(F.count("*").alias("n_docs"))
     term_counts = train_docs.select(*by, "label", F.explode("terms").alias("term")).groupBy(
         *by, "label", "term").agg(F.count("*").alias("n"))
     return train_from_counts(class_counts, term_counts, smoothing=smoothing, total_terms=total_terms,
-                             min_count=min_count, by=by)
+                             min_count=min_count, by=by, materialize=materialize)
 
 
 def combine_models(models: dict[str, NaiveBayesModel], key: str = "setting") -> NaiveBayesModel:

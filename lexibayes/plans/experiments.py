@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lexibayes.operators import evaluate, model as nb
 from lexibayes.operators.split import BUCKETS, SEED, TEST_BUCKETS, fold_of, with_bucket
 from lexibayes.operators.terms import term_arrays
+from lexibayes.session import cut_lineage
 
 # The term total the classifier was first deployed with, kept as one setting of the sweep.
 ORIGINAL_TERM_TOTAL = 586783
@@ -41,7 +42,10 @@ def train_by_membership(arrays: DataFrame, member, key: str, smoothing: str = "c
                    .groupBy("_models", "label", "term").agg(F.count("*").alias("n"))
                    .select(F.explode("_models").alias(key), "label", "term", "n")
                    .groupBy(key, "label", "term").agg(F.sum("n").cast("bigint").alias("n")))
-    return nb.train_from_counts(class_counts, term_counts, smoothing=smoothing, min_count=min_count, by=[key])
+    # The per-model counts are larger than their input (each group's counts are copied to every
+    # model it trains), so they stay lazy rather than being stored.
+    return nb.train_from_counts(class_counts, term_counts, smoothing=smoothing, min_count=min_count, by=[key],
+                                materialize=False)
 
 
 def _other_folds(k: int):
@@ -53,7 +57,7 @@ def cross_validate(docs: DataFrame, k: int = 10, seed: int = SEED, smoothing: st
 
     Returns fold, n_test, n_correct, accuracy, macro_f1; a fold with no documents is absent.
     """
-    arrays = term_arrays(fold_of(docs, k, seed), "line")
+    arrays = cut_lineage(term_arrays(fold_of(docs, k, seed), "line"))
     model = train_by_membership(arrays, _other_folds(k), "fold", smoothing=smoothing)
     predictions = _predict_grouped(model, arrays, ["fold"])
     labelled = evaluate.labelled_predictions(predictions)
@@ -73,7 +77,7 @@ def smoothing_models(train_docs: DataFrame) -> nb.NaiveBayesModel:
 def smoothing_sweep(split_docs: DataFrame) -> DataFrame:
     """Test results of each smoothing setting on the fixed split: setting, n_test, n_correct,
     accuracy, macro_f1."""
-    arrays = term_arrays(split_docs, "line")
+    arrays = cut_lineage(term_arrays(split_docs, "line"))
     model = smoothing_models(arrays.where(F.col("split") == "train"))
     settings = F.array(*[F.lit(s) for s in ("compat", "compat_fixed", "laplace")])
     test = arrays.where(F.col("split") == "test").withColumn("setting", F.explode(settings))
@@ -90,7 +94,7 @@ def learning_curve(docs: DataFrame, fractions: tuple[float, ...] = (0.1, 0.25, 0
     b - test_buckets < f * (buckets - test_buckets), so larger fractions contain the
     smaller ones. Returns fraction, n_train, n_classes, n_correct, accuracy.
     """
-    arrays = term_arrays(with_bucket(docs, seed, buckets), "line")
+    arrays = cut_lineage(term_arrays(with_bucket(docs, seed, buckets), "line"))
     span = buckets - test_buckets
     fr = F.array(*[F.lit(float(f)) for f in fractions])
     member = F.filter(fr, lambda f: (F.col("bucket") - test_buckets) < f * span)
@@ -110,8 +114,11 @@ TUNING_GRID = [("compat", 1), ("compat", 2), ("compat", 5), ("laplace", 1), ("la
 
 def choose_setting(train_docs: DataFrame, k: int = 5, seed: int = SEED) -> tuple[str, int]:
     """Pick smoothing and minimum term count by k-fold cross-validated accuracy on training
-    documents only; ties keep the earlier setting of the grid (the default first)."""
-    arrays = term_arrays(fold_of(train_docs, k, seed), "line")
+    documents only; ties keep the earlier setting of the grid (the default first). The documents
+    may already carry their `terms` array."""
+    arrays = fold_of(train_docs, k, seed)
+    if "terms" not in arrays.columns:
+        arrays = cut_lineage(term_arrays(arrays, "line"))
     models = {f"{s}:{m}": train_by_membership(arrays, _other_folds(k), "fold", smoothing=s, min_count=m)
               for s, m in TUNING_GRID}
     stacked = nb.combine_models(models)
@@ -130,9 +137,8 @@ def tuned_classifier(split_docs: DataFrame) -> DataFrame:
 
     Returns doc_id, predicted, smoothing, min_count.
     """
-    train_docs = split_docs.where(F.col("split") == "train")
-    smoothing, min_count = choose_setting(train_docs)
-    arrays = term_arrays(split_docs, "line")
+    arrays = cut_lineage(term_arrays(split_docs, "line"))
+    smoothing, min_count = choose_setting(arrays.where(F.col("split") == "train"))
     model = nb.train(arrays.where(F.col("split") == "train"), smoothing, min_count=min_count)
     scores = nb.doc_class_scores(arrays.where(F.col("split") == "test"), model)
     return nb.best_class(scores).select(

@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 SPLIT_SCHEMA = "doc_id string, doc_name string, content binary, split string, label string"
 CLASS_COUNTS_SCHEMA = "label string, n_docs bigint"
 TERM_COUNTS_SCHEMA = "label string, term string, n bigint"
+PREDICTIONS_SCHEMA = "doc_id string, doc_name string, predicted string, score double"
 # Files per (split, label) directory: spreads a large label over several writers.
 WRITERS_PER_LABEL = 8
 
@@ -125,7 +126,7 @@ class StoredModel:
         return nb.train_from_counts(
             spark.read.schema(CLASS_COUNTS_SCHEMA).parquet(self.class_counts),
             spark.read.schema(TERM_COUNTS_SCHEMA).parquet(self.term_counts),
-            smoothing=smoothing, total_terms=total_terms, min_count=min_count)
+            smoothing=smoothing, total_terms=total_terms, min_count=min_count, materialize=min_count > 1)
 
 
 def save_model_counts(train_docs: DataFrame, model_dir: str, mode: str = "errorifexists") -> StoredModel:
@@ -152,14 +153,22 @@ def predict(model: nb.NaiveBayesModel, docs: DataFrame, keys: list[str] | None =
     return nb.best_class(nb.doc_class_scores(arrays, model, keys), keys)
 
 
-def predict_test_job(stored: DataFrame, model_dir: str, export: str, mode: str = "errorifexists") -> DataFrame:
-    """Classify the test split with the stored model and export `doc_name<TAB>predicted`."""
-    model = StoredModel(model_dir).load(stored.sparkSession)
+def predict_test_job(stored: DataFrame, model_dir: str, export: str, table: str | None = None,
+                     mode: str = "errorifexists") -> DataFrame:
+    """Classify the test split with the stored model and export `doc_name<TAB>predicted`.
+
+    With `table`, the predictions (doc_id, doc_name, predicted, score) are stored there
+    first, and both the export and the returned rows come from the stored table.
+    """
+    spark = stored.sparkSession
+    model = StoredModel(model_dir).load(spark)
     test = stored.where(F.col("split") == "test")
-    predictions = predict(model, test)
-    named = predictions.join(test.select("doc_id", "doc_name"), "doc_id")
+    named = predict(model, test, keys=["doc_id", "doc_name"])
+    if table is not None:
+        named.write.mode(mode).parquet(table)
+        named = spark.read.schema(PREDICTIONS_SCHEMA).parquet(table)
     exports.table_export(named, export, ["doc_name", "predicted"], mode=mode, order_by=["doc_name", "doc_id"])
-    return predictions
+    return named.select("doc_id", "predicted", "score")
 
 
 def judge_job(predictions: DataFrame) -> DataFrame:
@@ -211,15 +220,13 @@ def model_from_exports(rows: DataFrame, run: str | None = None) -> nb.NaiveBayes
 def train_evaluate_job(files: DataFrame, out: str, root: str = "topics") -> DataFrame:
     """Split, count, train, predict and judge from the raw scan to one row of metrics, storing every
     intermediate table under `out`."""
-    spark = files.sparkSession
     stored = split_corpus_job(files, f"{out}/split", root=root)
-    class_doc_counts_job(stored, f"{out}/exports/doc_type")
-    class_term_counts_job(stored, f"{out}/tables/class_term_counts", f"{out}/exports/term_counts",
-                          rejects=f"{out}/rejects/term_counts")
-    train_model_job(stored, f"{out}/model").write.parquet(f"{out}/tables/model")
-    predictions = predict_test_job(stored, f"{out}/model", f"{out}/exports/result")
-    predictions.write.parquet(f"{out}/tables/predictions")
-    predictions = spark.read.parquet(f"{out}/tables/predictions")
+    model = StoredModel(f"{out}/model")
+    # The two count tables are the stored model; they are counted once and exported as well.
+    class_doc_counts_job(stored, f"{out}/exports/doc_type").write.parquet(model.class_counts)
+    class_term_counts_job(stored, model.term_counts, f"{out}/exports/term_counts", rejects=f"{out}/rejects/term_counts")
+    model.load(stored.sparkSession).table().write.parquet(f"{out}/tables/model")
+    predictions = predict_test_job(stored, f"{out}/model", f"{out}/exports/result", table=f"{out}/tables/predictions")
     metrics = judge_job(predictions)
     metrics.write.parquet(f"{out}/tables/metrics")
     labelled = evaluate.labelled_predictions(predictions)

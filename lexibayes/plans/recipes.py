@@ -397,7 +397,7 @@ def predict_test_job(spark: SparkSession, data: str) -> DataFrame:
     out = run_dir(spark, "predict_test")
     stored = _stored_split(spark, data, out)
     jobs.train_model_job(stored, f"{out}/model")
-    return jobs.predict_test_job(stored, f"{out}/model", f"{out}/result")
+    return jobs.predict_test_job(stored, f"{out}/model", f"{out}/result", table=f"{out}/predictions")
 
 
 def judge_job(spark: SparkSession, data: str) -> DataFrame:

@@ -56,7 +56,15 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/lexibayes/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Materialize a DataFrame reused by several later stages in the shared checkpoint folder."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df, partitions: int | None = None):
+    """Materialize a DataFrame that several later stages reuse, in the shared checkpoint folder.
+
+    The stored copy survives lost executors and replaces the lineage, so later
+    stages start from it instead of recomputing it. Rows are spread over
+    `partitions` tasks (default: the session's shuffle partitions), because the
+    reused data often grows a lot downstream (documents explode into terms).
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n).checkpoint(eager=True)
