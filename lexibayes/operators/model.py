@@ -67,6 +67,19 @@ def _scalar(df: DataFrame) -> Column:
     return df.scalar()
 
 
+# Largest class table sent whole to every task; beyond it the joins shuffle both sides.
+MAX_BROADCAST_CLASSES = 200_000
+
+
+def small_side(table: DataFrame, max_rows: int = MAX_BROADCAST_CLASSES) -> DataFrame:
+    """Mark a stored table for broadcast when its row count is within `max_rows`.
+
+    Counting a stored table reads only its Parquet footers' worth of work; above the
+    bound the table is left to the planner, which shuffles it like any other side.
+    """
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
 def _with_totals(df: DataFrame, totals: DataFrame, by: list[str]) -> DataFrame:
     """Attach aggregate columns of `totals` (one row per group) to every row of df of that group.
 
@@ -149,7 +162,7 @@ def train_from_counts(class_counts: DataFrame, counts: DataFrame, smoothing: str
         unseen.alias("unseen_log"),
     ).withColumn("class_idx", F.row_number().over(Window.partitionBy(*by).orderBy("label")))
     if materialize:
-        classes = cut_lineage(classes, 1)
+        classes = small_side(cut_lineage(classes, 1))
     log_prob = F.ln((F.col("n") + 1) / F.col("denom"))
     weights = counts.join(classes.select(*by, "label", "denom", "unseen_log"), by + ["label"]).select(
         *by, "label", "term", "n", log_prob.alias("log_prob"), (log_prob - F.col("unseen_log")).alias("weight"))

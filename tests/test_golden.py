@@ -169,3 +169,15 @@ def test_directory_scan_and_packs(spark, scratch):
         packs.pack_corpus(scanned, f"{scratch}/pack-{fmt}", fmt=fmt)
         back = {r.doc_id: (r.label, bytes(r.content)) for r in packs.read_pack(spark, f"{scratch}/pack-{fmt}", fmt).collect()}
         assert back == {k: (k.split("/")[0], v) for k, v in found.items()}
+
+
+def test_posting_blocks_rebuild_the_lists(spark):
+    rows = [(f"t{i % 3}", f"d{i:03d}", 1 + i % 2) for i in range(60)]
+    postings = spark.createDataFrame(rows, "term string, doc_id string, tf bigint")
+    blocks = index.posting_blocks(postings, 7).collect()
+    rebuilt = {}
+    for b in sorted(blocks, key=lambda r: (r.term, r.first_doc)):
+        rebuilt.setdefault(b.term, []).extend((p.doc_id, p.tf) for p in b.postings)
+    whole = {r.term: [(p.doc_id, p.tf) for p in r.postings] for r in index.inverted_index(postings).collect()}
+    assert rebuilt == whole
+    assert max(len(b.postings) for b in blocks) < 20
