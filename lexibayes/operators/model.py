@@ -180,6 +180,18 @@ def train(train_docs: DataFrame, smoothing: str = "compat", total_terms: int | N
                              min_count=min_count, by=by, materialize=materialize)
 
 
+def term_likelihoods(class_counts: DataFrame, counts: DataFrame, smoothing: str = "compat",
+                     total_terms: int | None = None, with_unseen: bool = False) -> DataFrame:
+    """(label, term, prob) of every seen pair; with `with_unseen`, one more row per class with
+    term null holding the probability of a term the class never saw."""
+    model = train_from_counts(class_counts, counts, smoothing=smoothing, total_terms=total_terms)
+    seen = model.likelihoods()
+    if not with_unseen:
+        return seen
+    return seen.unionByName(model.classes.select(
+        "label", F.lit(None).cast("string").alias("term"), F.exp("unseen_log").alias("prob")))
+
+
 def combine_models(models: dict[str, NaiveBayesModel], key: str = "setting") -> NaiveBayesModel:
     """Stack several models into one grouped by `key`, so they are scored in one pass."""
     classes = weights = None

@@ -249,9 +249,8 @@ def term_likelihoods_compat(spark: SparkSession, data: str) -> DataFrame:
 def term_likelihoods_laplace(spark: SparkSession, data: str) -> DataFrame:
     """(n + 1) / (L_c + V) for seen pairs, plus each class's unseen probability with term null."""
     train, _ = _train_arrays(spark, data)
-    model = nb.train(train, "laplace")
-    unseen = model.classes.select("label", F.lit(None).cast("string").alias("term"), F.exp("unseen_log").alias("prob"))
-    return model.likelihoods().unionByName(unseen)
+    return nb.term_likelihoods(counts.class_doc_counts(train), counts.class_term_counts_from_arrays(train),
+                               "laplace", with_unseen=True)
 
 
 def doc_class_scores(spark: SparkSession, data: str) -> DataFrame:

@@ -37,6 +37,19 @@ def scan_tree(spark: SparkSession, *roots: str) -> DataFrame:
     )
 
 
+def scan_tree_lines(spark: SparkSession, *roots: str) -> DataFrame:
+    """Read directory trees of text files as lines: (path, doc_id, label, line).
+
+    Spark's text source splits at CRLF, CR or LF and skips names starting with `_` or
+    `.`; the file of each line comes from the scan's file metadata, whose path is
+    percent-encoded, so it is decoded (keeping a literal `+`).
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(list(roots))
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    keyed = doc_keys(lines.select(path.alias("path"), F.make_valid_utf8(F.col("value")).alias("line")))
+    return keyed.select("path", "doc_id", "label", "line")
+
+
 def is_hidden(name: str | Column) -> Column:
     """Marker and checksum files: names starting with `_` or `.`."""
     c = F.col(name) if isinstance(name, str) else name

@@ -78,6 +78,7 @@ def test_training_without_terms_fails(spark):
 
 @pytest.fixture()
 def judged(spark):
+    # Made-up labels for the test: C is never predicted, D is never true, one row has no truth.
     rows = [("1", "A", "A"), ("2", "A", "A"), ("3", "A", "B"), ("4", "B", "B"), ("5", "C", "A"), ("6", "B", "D"),
             ("7", None, "B")]
     preds = spark.createDataFrame([(d, p) for d, _, p in rows], "doc_id string, predicted string")
@@ -110,6 +111,7 @@ def test_evaluation_with_every_class(judged):
     assert evaluate.micro_metrics(confusion).first().recall == pytest.approx(1 / 2)
 
 
+# Made-up texts for the test, covering CRLF, lone CR, tabs, blank lines and a missing final line end.
 TOKENIZER_CASES = [
     ("x\r\ny\r\t\n z \n", ["x", "y", " z "], ["x", "y", "z"]),
     ("New York\nnew", ["New York", "new"], ["New", "York", "new"]),
@@ -153,6 +155,7 @@ def test_ties_and_shared_names(spark):
 
 
 def test_directory_scan_and_packs(spark, scratch):
+    # Made-up files for the test; bad.txt holds a deliberately invalid UTF-8 byte.
     tree = {"A/1.txt": b"x\r\ny\n\n z \n", "A/sub/n.txt": b"n\n", "B b/1.txt": b"a:b\rw", "C/bad.txt": b"a\xff\n",
             "A/empty.txt": b"", "A/_h.txt": b"q\n"}
     for rel, data in tree.items():
@@ -164,6 +167,9 @@ def test_directory_scan_and_packs(spark, scratch):
     assert found == {"A/1.txt": tree["A/1.txt"], "sub/n.txt": b"n\n", "B b/1.txt": b"a:b\rw", "C/bad.txt": b"a\xff\n"}
     lines = corpus.corpus_line_scan(scanned)
     assert lines.count() == 8
+    by_file = corpus.scan_tree_lines(spark, f"{scratch}/tree")
+    assert by_file.count() == 8 and by_file.where("line = ''").count() == 1
+    assert {r.label for r in by_file.collect()} == {"A", "sub", "B b", "C"}
     assert lines.where("doc_id = 'C/bad.txt'").first().line == "a�"
     for fmt in ("parquet", "sequence"):
         packs.pack_corpus(scanned, f"{scratch}/pack-{fmt}", fmt=fmt)
