@@ -370,9 +370,9 @@ FROM v GROUP BY run, kind"""
 JUDGE_EXPORTS_SQL = r"""
 WITH lines AS (SELECT *, split_part(file_path, '/', 2) AS run, split_part(file_path, '/', 3) AS kind,
                       regexp_replace(line, '\r$', '') AS text FROM count_exports),
-truth AS (SELECT run, regexp_extract(text, '^(.*?)  (.*)\t([0-9]+)$', 2) AS doc_name,
-                 max(regexp_extract(text, '^(.*?)  (.*)\t([0-9]+)$', 1)) AS label
-          FROM lines WHERE kind = 'doc_num' AND regexp_full_match(text, '(.*?)  (.*)\t([0-9]+)') GROUP BY ALL),
+truth AS (SELECT run, regexp_extract(text, '^(.*?)  (.*)\t', 2) AS doc_name,
+                 max(regexp_extract(text, '^(.*?)  (.*)\t', 1)) AS label
+          FROM lines WHERE kind = 'doc_num' AND regexp_matches(text, '^(.*?)  (.*)\t') GROUP BY ALL),
 res AS (SELECT run, doc_name, predicted FROM (
           SELECT run, split_part(text, chr(9), 1) AS doc_name, substr(text, strpos(text, chr(9)) + 1) AS predicted,
                  row_number() OVER (PARTITION BY run, split_part(text, chr(9), 1)
