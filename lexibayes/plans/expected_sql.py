@@ -411,6 +411,10 @@ SELECT window_start, root, label, count(*) AS n_files FROM (
 WHERE NOT (starts_with(name, '_') OR starts_with(name, '.')) AND length(label) > 0 AND length(name) > 0
 GROUP BY ALL"""
 
+TOPIC_REGION_OVERLAP_SQL = f"""
+SELECT t.label AS topic, r.label AS region, count(DISTINCT t.doc_name) AS n_stories
+FROM ({_scan('topics')}) t JOIN ({_scan('regions')}) r USING (doc_name) GROUP BY ALL"""
+
 # Name of each query with SQL, mapped to it.
 ORACLES = {
     name.removesuffix("_SQL").lower(): value

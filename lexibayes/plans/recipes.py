@@ -532,3 +532,41 @@ def learning_curve(spark: SparkSession, data: str) -> DataFrame:
 def tuned_classifier(spark: SparkSession, data: str) -> DataFrame:
     """Smoothing and minimum term count chosen on training data, applied to the test split."""
     return experiments.tuned_classifier(split_docs(spark, data))
+
+
+# ----------------------------------------------------------------------------- monitoring
+
+def topic_region_overlap(spark: SparkSession, data: str) -> DataFrame:
+    """Stories filed under both roots, counted per (topic label, region label) pair.
+
+    A story is a file name; the same name under a topic and a region label is the same
+    story filed twice. The cross-tab shows how the two label sets cut across each other.
+    """
+    f = files(spark, data)
+    stories = src.corpus_scan(f, "topics").select("doc_name", F.col("label").alias("topic"))
+    regions = src.corpus_scan(f, "regions").select("doc_name", F.col("label").alias("region"))
+    return stories.join(regions, "doc_name").groupBy("topic", "region").agg(
+        F.count_distinct("doc_name").alias("n_stories"))
+
+
+def prediction_drift(spark: SparkSession, data: str) -> DataFrame:
+    """Per class, its share of the topics corpus against its share of current inbox predictions.
+
+    A class predicted far more or less often than it occurs in training is a sign that
+    the delivered documents drift from the corpus or that the model favours its prior.
+    """
+    docs = topics(spark, data)
+    trained = counts.class_doc_counts(docs)
+    model = nb.train(term_arrays(docs, "line"))
+    predicted = jobs.predict(model, inbox_current(spark, data), keys=["doc_key"]).groupBy(
+        F.col("predicted").alias("label")).agg(F.count("*").alias("n_predicted"))
+    n_docs = trained.agg(F.sum("n_docs")).scalar()
+    n_inbox = predicted.agg(F.sum("n_predicted")).scalar()
+    return trained.join(predicted, "label", "full").select(
+        "label",
+        F.coalesce("n_docs", F.lit(0)).cast("bigint").alias("n_train"),
+        F.coalesce("n_predicted", F.lit(0)).cast("bigint").alias("n_predicted"),
+        (F.coalesce("n_docs", F.lit(0)) / n_docs).alias("train_share"),
+        F.try_divide(F.coalesce("n_predicted", F.lit(0)).cast("double"), n_inbox.cast("double")).alias(
+            "predicted_share"),
+    ).withColumn("share_change", F.col("predicted_share") - F.col("train_share"))

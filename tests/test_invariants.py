@@ -75,3 +75,13 @@ def test_postings_sum_to_tokens(spark, small):
     sizes = index.select(F.sum(F.size("postings"))).first()[0]
     assert sizes == recipes.term_postings(spark, small).count()
     assert all(t.endswith(";") for t in [r.postings_text for r in index.limit(50).collect()])
+
+
+def test_prediction_drift_shares(spark, small):
+    rows = recipes.prediction_drift(spark, small).collect()
+    assert sum(r.train_share for r in rows) == pytest.approx(1.0)
+    assert sum(r.predicted_share for r in rows) == pytest.approx(1.0)
+    assert sum(r.n_predicted for r in rows) == recipes.inbox_current(spark, small).count()
+    batch = {r.doc_key: r.predicted for r in recipes.inbox_predict_batch(spark, small).collect()}
+    by_class = {r.label: r.n_predicted for r in rows if r.n_predicted}
+    assert by_class == {c: list(batch.values()).count(c) for c in set(batch.values())}
