@@ -6,9 +6,11 @@ Two conventions, both built on plain Parquet and Spark's own commit protocol:
   version counts once Spark's `_SUCCESS` marker is written. A merge reads the newest
   committed version, combines it with new rows and commits the next version, so
   readers never see a half-written table and nothing is deleted.
-- A *batch log* holds the output of streaming micro-batches as `batch=<id>/<attempt>`.
+- A *batch log* holds the output of streaming micro-batches as `batch-<id>/attempt-<uuid>`.
   A batch that already has a committed attempt is skipped, so replaying a batch
   after a restart adds nothing; readers take the first committed attempt per batch.
+  Each batch writes only its own rows, so the cost of a batch does not grow with
+  the table.
 """
 
 from __future__ import annotations
@@ -84,7 +86,7 @@ class BatchLog:
         self.root = root.rstrip("/")
 
     def _batch_dir(self, batch_id: int) -> str:
-        return f"{self.root}/batch={batch_id:012d}"
+        return f"{self.root}/batch-{batch_id:012d}"
 
     def _attempts(self, batch_dir: str) -> list[str]:
         return [f"{batch_dir}/{a}" for a in _children(self.spark, batch_dir)
@@ -99,17 +101,21 @@ class BatchLog:
             return
         df.write.mode("errorifexists").parquet(f"{self._batch_dir(batch_id)}/attempt-{uuid.uuid4().hex}")
 
-    def paths(self) -> list[str]:
+    def paths(self, before: int | None = None) -> list[str]:
+        """The committed attempt of every batch (the first one), optionally only batches below `before`."""
         out = []
         for b in _children(self.spark, self.root):
-            if b.startswith("batch="):
-                attempts = self._attempts(f"{self.root}/{b}")
-                if attempts:
-                    out.append(attempts[0])
+            if not b.startswith("batch-"):
+                continue
+            if before is not None and int(b.split("-", 1)[1]) >= before:
+                continue
+            attempts = self._attempts(f"{self.root}/{b}")
+            if attempts:
+                out.append(attempts[0])
         return out
 
-    def read(self, schema: str) -> DataFrame:
-        paths = self.paths()
+    def read(self, schema: str, before: int | None = None) -> DataFrame:
+        paths = self.paths(before)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
