@@ -72,11 +72,6 @@ def doc_keys(files: DataFrame, path_col: str = "path") -> DataFrame:
     )
 
 
-def newest_first(modified_at: str = "modified_at", content: str = "content") -> Column:
-    """Version order: the latest modification wins, and on a tie the larger bytes (unsigned order)."""
-    return F.struct(F.col(modified_at), F.col(content))
-
-
 def latest_versions(df: DataFrame, keys: list[str], carry: list[str]) -> DataFrame:
     """Keep the newest version (latest modified_at, then largest content) of each key.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lexibayes.sources.corpus import is_hidden
 from lexibayes.functions.text import path_segment
+from lexibayes.session import cut_lineage
 
 ISSUES = ["hidden", "empty", "repeated_row", "superseded", "nested", "bad_utf8", "crlf", "no_final_newline"]
 
@@ -71,7 +72,8 @@ def quarantine_bad_files(files: DataFrame, accepted_path: str, quarantine_path:
     """Split current files into accepted documents and a quarantine with reasons, store both,
     and return one (path, accepted, reason) row per current path read back from storage."""
     judged = quarantine_reason(current_paths(files))
-    judged = judged.checkpoint(eager=True) if judged.sparkSession.sparkContext.getCheckpointDir() else judged.cache()
+    # Both tables come from one judged copy, so the scan and dedup run once.
+    judged = cut_lineage(judged)
     judged.where("accepted").drop("reason", "accepted").write.mode("errorifexists").parquet(accepted_path)
     judged.where("not accepted").select("path", "reason", "modified_at", "n_bytes").write.mode(
         "errorifexists").parquet(quarantine_path)

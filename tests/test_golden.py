@@ -4,7 +4,6 @@ import math
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from lexibayes.operators import evaluate, index, model as nb
 from lexibayes.operators.counts import doc_inventory, doc_total
