@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexibayes.sources.corpus import is_hidden
@@ -29,17 +29,20 @@ def corpus_quality_report(files: DataFrame) -> DataFrame:
     """Count raw scan rows per problem kind (repeats counted); every kind appears, 0 when absent.
 
     `repeated_row` is rows minus distinct rows, and `superseded` counts distinct rows
-    that are not the newest version of their path.
+    that are not the newest version of their path. Exactly one distinct row per path
+    is the newest, so superseded = distinct rows - distinct paths, and no ordering of
+    file bytes is needed. The flags are computed on each row before any shuffle and
+    rows are told apart by a SHA-256 digest, so file contents never leave their task.
     """
-    distinct = files.groupBy("path", "modified_at", "n_bytes", "content").agg(F.count("*").alias("copies"))
-    newest = Window.partitionBy("path").orderBy(F.col("modified_at").desc(), F.col("content").desc())
-    ranked = _flags(distinct).withColumn("superseded", F.row_number().over(newest) > 1)
-    weighted = [F.sum(F.when(F.col(k), F.col("copies")).otherwise(0)).alias(k) for k in
-                ["hidden", "empty", "nested", "bad_utf8", "crlf", "no_final_newline"]]
-    totals = ranked.agg(
+    flags = ["hidden", "empty", "nested", "bad_utf8", "crlf", "no_final_newline"]
+    flagged = _flags(files).select("path", "modified_at", "n_bytes", F.sha2("content", 256).alias("digest"), *flags)
+    distinct = flagged.groupBy("path", "modified_at", "n_bytes", "digest").agg(
+        F.count("*").alias("copies"), *[F.max(k).alias(k) for k in flags])
+    weighted = [F.sum(F.when(F.col(k), F.col("copies")).otherwise(0)).alias(k) for k in flags]
+    totals = distinct.agg(
         *weighted,
         F.sum(F.col("copies") - 1).alias("repeated_row"),
-        F.count_if("superseded").alias("superseded"),
+        (F.count("*") - F.count_distinct("path")).alias("superseded"),
     )
     pairs = F.array(*[F.struct(F.lit(k).alias("issue"), F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias("n_rows"))
                       for k in ISSUES])
