@@ -164,7 +164,11 @@ def train_from_counts(class_counts: DataFrame, counts: DataFrame, smoothing: str
     if materialize:
         classes = small_side(cut_lineage(classes, 1))
     log_prob = F.ln((F.col("n") + 1) / F.col("denom"))
-    weights = counts.join(classes.select(*by, "label", "denom", "unseen_log"), by + ["label"]).select(
+    class_side = classes.select(*by, "label", "denom", "unseen_log")
+    if by and not materialize:
+        # One row per group and class (see doc_class_scores): the counts stream past it in parallel.
+        class_side = F.broadcast(class_side)
+    weights = counts.join(class_side, by + ["label"]).select(
         *by, "label", "term", "n", log_prob.alias("log_prob"), (log_prob - F.col("unseen_log")).alias("weight"))
     return NaiveBayesModel(classes=classes, weights=weights, smoothing=smoothing)
 
@@ -219,9 +223,15 @@ def doc_class_scores(docs: DataFrame, model: NaiveBayesModel, keys: list[str] |
     per_group = classes.groupBy(*by).agg(F.count("*").alias("_k"))
     sized = _with_totals(docs.select(*by, *keys, "n_terms"), per_group, by)
     class_idx = F.explode(F.when(F.col("_k") > 0, F.sequence(F.lit(1), F.col("_k").cast("int"))))
+    class_side = classes.select(*by, "class_idx", "label", "log_prior", "unseen_log")
+    if by:
+        # Grouped models (folds, settings, fractions) hold one row per group and class: a grid
+        # of parameters times the label set. Sending it to every task keeps the
+        # documents x classes rows where the documents are, instead of in one task.
+        class_side = F.broadcast(class_side)
     dense = (
         sized.select(*by, *keys, "n_terms", class_idx.alias("class_idx"))
-        .join(classes.select(*by, "class_idx", "label", "log_prior", "unseen_log"), by + ["class_idx"])
+        .join(class_side, by + ["class_idx"])
         .select(*by, *keys, "label", (F.col("log_prior") + F.col("n_terms") * F.col("unseen_log")).alias("part"))
     )
     sparse = (
