@@ -121,10 +121,11 @@ def train_from_counts(class_counts: DataFrame, counts: DataFrame, smoothing: str
     but no terms gets D_c = L_c = 0 and is still scored. Training on a set with no
     terms fails.
 
-    With `materialize` (the default) the counts and the class table are computed
-    once and stored in the checkpoint folder, as fitting a model does: every later
-    use (totals, weights, scoring) reads them instead of re-counting the corpus.
-    Pass False when the counts are already stored tables.
+    With `materialize` (the default) the counts are computed once and stored in the
+    checkpoint folder, as fitting a model does: every later use (totals, weights,
+    scoring) reads them instead of re-counting the corpus. Pass False when the
+    counts are already stored tables, or when they are larger than their input
+    (grouped models). The small class table is always stored.
     """
     if smoothing not in SMOOTHINGS:
         raise ValueError(f"smoothing must be one of {SMOOTHINGS}, not {smoothing!r}")
@@ -161,14 +162,11 @@ def train_from_counts(class_counts: DataFrame, counts: DataFrame, smoothing: str
         denom.alias("denom"),
         unseen.alias("unseen_log"),
     ).withColumn("class_idx", F.row_number().over(Window.partitionBy(*by).orderBy("label")))
-    if materialize:
-        classes = small_side(cut_lineage(classes, 1))
+    # The class table (one row per group and class) is stored and, when its row count
+    # allows, broadcast, so that the large sides of every join stream past it in parallel.
+    classes = small_side(cut_lineage(classes, 1))
     log_prob = F.ln((F.col("n") + 1) / F.col("denom"))
-    class_side = classes.select(*by, "label", "denom", "unseen_log")
-    if by and not materialize:
-        # One row per group and class (see doc_class_scores): the counts stream past it in parallel.
-        class_side = F.broadcast(class_side)
-    weights = counts.join(class_side, by + ["label"]).select(
+    weights = counts.join(classes.select(*by, "label", "denom", "unseen_log"), by + ["label"]).select(
         *by, "label", "term", "n", log_prob.alias("log_prob"), (log_prob - F.col("unseen_log")).alias("weight"))
     return NaiveBayesModel(classes=classes, weights=weights, smoothing=smoothing)
 
@@ -204,7 +202,7 @@ def combine_models(models: dict[str, NaiveBayesModel], key: str = "setting") ->
         w = m.weights.select(F.lit(name).alias(key), *m.weights.columns)
         classes = c if classes is None else classes.unionByName(c)
         weights = w if weights is None else weights.unionByName(w)
-    return NaiveBayesModel(classes=classes, weights=weights, smoothing="mixed")
+    return NaiveBayesModel(classes=small_side(cut_lineage(classes, 1)), weights=weights, smoothing="mixed")
 
 
 def doc_class_scores(docs: DataFrame, model: NaiveBayesModel, keys: list[str] | None = None,
@@ -224,11 +222,6 @@ def doc_class_scores(docs: DataFrame, model: NaiveBayesModel, keys: list[str] |
     sized = _with_totals(docs.select(*by, *keys, "n_terms"), per_group, by)
     class_idx = F.explode(F.when(F.col("_k") > 0, F.sequence(F.lit(1), F.col("_k").cast("int"))))
     class_side = classes.select(*by, "class_idx", "label", "log_prior", "unseen_log")
-    if by:
-        # Grouped models (folds, settings, fractions) hold one row per group and class: a grid
-        # of parameters times the label set. Sending it to every task keeps the
-        # documents x classes rows where the documents are, instead of in one task.
-        class_side = F.broadcast(class_side)
     dense = (
         sized.select(*by, *keys, "n_terms", class_idx.alias("class_idx"))
         .join(class_side, by + ["class_idx"])
