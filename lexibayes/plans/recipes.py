@@ -462,6 +462,11 @@ def inverted_index(spark: SparkSession, data: str) -> DataFrame:
     return index.inverted_index(term_postings(spark, data))
 
 
+def posting_blocks(spark: SparkSession, data: str) -> DataFrame:
+    """Posting lists of both roots cut into blocks bounded by a partition, for frequent terms."""
+    return index.posting_blocks(term_postings(spark, data))
+
+
 def term_doc_freq(spark: SparkSession, data: str) -> DataFrame:
     """Document and collection frequency of every indexed term."""
     docs = both_roots(spark, data)

@@ -85,3 +85,12 @@ def test_prediction_drift_shares(spark, small):
     batch = {r.doc_key: r.predicted for r in recipes.inbox_predict_batch(spark, small).collect()}
     by_class = {r.label: r.n_predicted for r in rows if r.n_predicted}
     assert by_class == {c: list(batch.values()).count(c) for c in set(batch.values())}
+
+
+def test_posting_blocks_round_trip(spark, small):
+    blocks = recipes.posting_blocks(spark, small).collect()
+    rebuilt = {}
+    for b in sorted(blocks, key=lambda r: (r.term, r.first_doc)):
+        rebuilt.setdefault(b.term, []).extend((p.doc_id, p.tf) for p in b.postings)
+    whole = {r.term: [(p.doc_id, p.tf) for p in r.postings] for r in recipes.inverted_index(spark, small).collect()}
+    assert rebuilt == whole
