@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lexibayes.plans import recipes
+from lexibayes.plans import jobs, recipes
 from lexibayes.plans.merge import CountStore
 from lexibayes.session import run_dir
 from lexibayes.sources import exports
@@ -54,3 +54,15 @@ def test_count_store_ignores_repeated_batches(spark):
     assert store.apply(batch, "b1") and not store.apply(batch, "b1")
     assert store.apply(batch, "b2")
     assert {r.term: r.n for r in store.read().collect()} == {None: 2, "x": 4}
+
+
+def test_stored_split_is_replaced_only_on_request(spark, small, scratch):
+    files = recipes.files(spark, small)
+    first = jobs.split_corpus_job(files, f"{scratch}/split")
+    n = first.count()
+    with pytest.raises(Exception):
+        jobs.split_corpus_job(files, f"{scratch}/split")
+    again = jobs.split_corpus_job(files, f"{scratch}/split", mode="overwrite")
+    assert again.count() == n
+    sizes = {r.split: r.n_docs for r in recipes.split_sizes(spark, small).collect()}
+    assert {r.split: r.n for r in again.groupBy("split").agg(F.count("*").alias("n")).collect()} == sizes
