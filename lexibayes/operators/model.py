@@ -132,7 +132,7 @@ def train_from_counts(class_counts: DataFrame, counts: DataFrame, smoothing: str
     by = list(by or [])
     counts = prune_rare_terms(counts, min_count, by)
     if materialize:
-        counts = cut_lineage(counts)
+        counts = cut_lineage(counts, spread=False)
         class_counts = cut_lineage(class_counts, 1)
     stats = counts.groupBy(*by, "label").agg(F.count("*").alias("n_terms"), F.sum("n").alias("n_tokens"))
     doc_totals = class_counts.groupBy(*by).agg(F.sum("n_docs").alias("_n_all"))

@@ -56,15 +56,18 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/lexibayes/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df, partitions: int | None = None):
+def cut_lineage(df, partitions: int | None = None, spread: bool = True):
     """Materialize a DataFrame that several later stages reuse, in the shared checkpoint folder.
 
     The stored copy survives lost executors and replaces the lineage, so later
-    stages start from it instead of recomputing it. Rows are spread over
-    `partitions` tasks (default: the session's shuffle partitions), because the
-    reused data often grows a lot downstream (documents explode into terms).
+    stages start from it instead of recomputing it. With `spread`, rows are first
+    dealt over `partitions` tasks (default: the session's shuffle partitions),
+    because reused documents often grow a lot downstream (they explode into
+    terms); without it the existing partitioning, such as an aggregate's, is kept.
     """
     spark = df.sparkSession
     shared_dir(spark)
+    if not spread:
+        return df.checkpoint(eager=True)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(n).checkpoint(eager=True)
