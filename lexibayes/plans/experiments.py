@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexibayes.operators import evaluate, model as nb
+from lexibayes.operators.counts import class_doc_counts, class_term_counts_from_arrays
 from lexibayes.operators.split import BUCKETS, SEED, TEST_BUCKETS, fold_of, with_bucket
 from lexibayes.operators.terms import term_arrays
 from lexibayes.session import cut_lineage
@@ -66,11 +67,18 @@ def cross_validate(docs: DataFrame, k: int = 10, seed: int = SEED, smoothing: st
 
 
 def smoothing_models(train_docs: DataFrame) -> nb.NaiveBayesModel:
-    """compat with the computed term total, compat with the original constant, and Laplace, stacked."""
+    """compat with the computed term total, compat with the original constant, and Laplace, stacked.
+
+    The three models differ only in how they turn the same counts into
+    probabilities, so the counts are taken and stored once.
+    """
+    class_counts = cut_lineage(class_doc_counts(train_docs), 1)
+    counts = cut_lineage(class_term_counts_from_arrays(train_docs), spread=False)
     return nb.combine_models({
-        "compat": nb.train(train_docs, "compat"),
-        "compat_fixed": nb.train(train_docs, "compat", total_terms=ORIGINAL_TERM_TOTAL),
-        "laplace": nb.train(train_docs, "laplace"),
+        "compat": nb.train_from_counts(class_counts, counts, "compat", materialize=False),
+        "compat_fixed": nb.train_from_counts(class_counts, counts, "compat", total_terms=ORIGINAL_TERM_TOTAL,
+                                             materialize=False),
+        "laplace": nb.train_from_counts(class_counts, counts, "laplace", materialize=False),
     })
 
 
