@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexibayes.llm import language, mixing, packing, quality_model, sharding
+from lexibayes.llm import language, mixing, packing, quality_model, quality_rules, sharding
 from lexibayes.llm.rows import held_out
 
 TOKENIZER = "word_bpe_49k.json"
@@ -65,3 +65,10 @@ def identify_languages(spark: SparkSession, data: str) -> DataFrame:
     model = language.fit_language_model(docs.where(~held_out()))
     return language.identify_language(docs.drop("lang"), model).select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def judge_documents(spark: SparkSession, data: str) -> DataFrame:
+    """Every document's counts and verdict by the quality rules."""
+    return quality_rules.judge_documents(documents(spark, data)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "char_distance", "word_distance")
