@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexibayes.llm.rows import WORD
+from lexibayes.session import cut_lineage
 
 SYMBOLS = r"[#*$%&|<>]"
 # Classes of characters; what matches none of them, mostly small letters, is a class of its own.
 CLASSES = {"upper": r"\p{Lu}", "digit": r"\p{N}", "mark": r"[.,;:?!'\"()\-]", "symbol": r"[#*$%&|<>=+~^_@/\\{}\[\]]"}
 COMMON_WORDS = 20
+BROADCAST_LANGUAGES = 10_000  # references of up to this many languages take a few megabytes
 WINDOW = 5
 
 
@@ -104,7 +106,10 @@ def judge_documents(docs: DataFrame, most_distance: float = 0.5, noise: float =
     and repeated rows are kept.
     """
     rows = count_features(docs)
-    rows = rows.join(language_references(docs), F.col("lang").eqNullSafe(F.col("_lang")), "left")
+    references = cut_lineage(language_references(docs), spread=False)
+    if references.count() <= BROADCAST_LANGUAGES:
+        references = F.broadcast(references)
+    rows = rows.join(references, F.col("lang").eqNullSafe(F.col("_lang")), "left")
     rows = rows.withColumn("_common", F.filter("word_hashes", lambda w: F.array_contains("common_words", w)))
     shares = F.transform("common_words", lambda c: F.size(F.filter("_common", lambda w: w == c)) / F.greatest("n_words", F.lit(1)))
     rows = rows.withColumns({
