@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexibayes.llm import language, mixing, packing, quality_model, quality_rules, sharding
+from lexibayes.llm import extraction, jaccard, language, mixing, neighbours, packing, quality_model, quality_rules, sharding
 from lexibayes.llm.rows import held_out
 
 TOKENIZER = "word_bpe_49k.json"
@@ -72,3 +72,21 @@ def judge_documents(spark: SparkSession, data: str) -> DataFrame:
     return quality_rules.judge_documents(documents(spark, data)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "char_distance", "word_distance")
+
+
+def nearest_vectors(spark: SparkSession, data: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, searched among all."""
+    vectors = spark.read.parquet(f"{data}/embeddings.parquet")
+    return neighbours.nearest_vectors(vectors, F.col("vec_id") % 20 == 0)
+
+
+def extract_pages(spark: SparkSession, data: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = spark.read.parquet(f"{data}/pages.parquet").select("page_id", "url", "html")
+    found = extraction.extract_main_text(pages, extraction.fit_labeller(pages))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def link_similar_documents(spark: SparkSession, data: str) -> DataFrame:
+    """Every document's number of shingles and the group of near copies that it belongs to."""
+    return jaccard.similar_groups(documents(spark, data))
