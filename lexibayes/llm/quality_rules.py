@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexibayes.llm.rows import WORD
+from lexibayes.llm.rows import WORD, worked_out
 from lexibayes.session import cut_lineage
 
 SYMBOLS = r"[#*$%&|<>]"
@@ -41,11 +41,11 @@ def count_features(docs: DataFrame) -> DataFrame:
     occurs at least twice in the text, its first occurrence included.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.withColumns({
+    rows = worked_out(docs, {
         "words": words_of(text), "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
         "_lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))})
     rows = rows.withColumn("word_chars", total(F.transform("words", lambda w: F.char_length(w).cast("long"))))
-    rows = rows.withColumns({
+    rows = worked_out(rows, {
         "n_words": F.size("words").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "char_shares": char_shares(text, F.col("word_chars")),
@@ -54,14 +54,14 @@ def count_features(docs: DataFrame) -> DataFrame:
         F.array().cast("array<int>"))
     windows = F.transform(starts, lambda i: F.struct(
         F.xxhash64(*[F.get("word_hashes", i + k) for k in range(WINDOW)]).alias("hash"), i.alias("start")))
-    rows = rows.withColumn("_windows", F.sort_array(windows))
+    rows = worked_out(rows, {"_windows": F.sort_array(windows)})
     repeated = F.filter(F.transform("_windows", lambda w, i: F.when(
         (w["hash"] == F.get("_windows", i + 1)["hash"]) | (w["hash"] == F.get("_windows", i - 1)["hash"]), w["start"])),
         lambda start: start.isNotNull())
     covered = F.aggregate(
         F.sort_array(repeated), F.struct(F.lit(-WINDOW).alias("last"), F.lit(0).alias("words")),
         lambda a, start: F.struct(start.alias("last"), (a["words"] + F.least(F.lit(WINDOW), start - a["last"])).alias("words")))
-    return (rows.withColumn("n_repeat_words", covered["words"].cast("long"))
+    return (worked_out(rows, {"n_repeat_words": covered["words"].cast("long")})
             .drop("words", "_lines", "_windows"))
 
 
@@ -110,9 +110,9 @@ def judge_documents(docs: DataFrame, most_distance: float = 0.5, noise: float =
     if references.count() <= BROADCAST_LANGUAGES:
         references = F.broadcast(references)
     rows = rows.join(references, F.col("lang").eqNullSafe(F.col("_lang")), "left")
-    rows = rows.withColumn("_common", F.filter("word_hashes", lambda w: F.array_contains("common_words", w)))
+    rows = worked_out(rows, {"_common": F.filter("word_hashes", lambda w: F.array_contains("common_words", w))})
     shares = F.transform("common_words", lambda c: F.size(F.filter("_common", lambda w: w == c)) / F.greatest("n_words", F.lit(1)))
-    rows = rows.withColumns({
+    rows = worked_out(rows, {
         "char_distance": js_distance(F.col("char_shares"), F.col("char_reference")),
         "word_distance": js_distance(shares, F.col("word_reference")),
         "base_failed": (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))})

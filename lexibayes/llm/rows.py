@@ -16,6 +16,16 @@ def held_out(key: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def worked_out(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns (or replace them) whose values are worked out once per row.
+
+    Spark copies the expression of an ordinary column into filters and other columns that use it, which
+    repeats long work, at worst for every element of an array. It does not do so for generated columns.
+    """
+    one = F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
+    return df.select(*[c for c in df.columns if c not in columns], one)
+
+
 def sample_per_group(df: DataFrame, group: str, key: str, size: int) -> DataFrame:
     """Up to `size` rows of every group, the same ones on each run.
 
