@@ -56,3 +56,8 @@ def split_bucket(key: str | Column, seed: int, buckets: int) -> Column:
     integer, modulo `buckets`. It depends on the key alone, never on partitioning or reruns."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), _col(key).cast("string")))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % F.lit(buckets)
+
+
+def utc_hour(time: str) -> Column:
+    """Start of the UTC hour of a timestamp, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(time) / 3600) * 3600)

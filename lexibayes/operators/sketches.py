@@ -33,32 +33,16 @@ def frequent_candidates(tokens: DataFrame, support: float) -> DataFrame:
     return items.select(F.explode(items.columns[0]).alias("term"))
 
 
-def approx_frequent_terms(tokens: DataFrame, k: int = 100, support: float | None = None) -> DataFrame:
-    """The k heaviest tokens by collection frequency, counted exactly for frequent candidates only.
-
-    Candidates come from the frequent-items sketch at `support`. Any token outside
-    them occurs at most support*N times, so once the k-th candidate count exceeds
-    that bound the candidates' top k is the true top k. Otherwise the support is
-    halved and the step repeats, down to the sketch's floor, where every token is
-    counted.
+def approx_frequent_terms(tokens: DataFrame, k: int = 100, support: float = 0.0005) -> DataFrame:
+    """The k heaviest tokens by collection frequency, counted exactly among frequent candidates.
+
+    Candidates come from the frequent-items sketch. A token outside them occurs in at most `support`
+    of all rows, so only tokens that rare can be missing from the result.
     """
-    n_rows = tokens.count()
-    support = support or 1.0 / (4 * k)
-    while True:
-        if support < 1e-4:
-            counted = tokens.groupBy("term").agg(F.count("*").alias("est_n"))
-            break
-        candidates = frequent_candidates(tokens, support)
-        # The candidate list holds at most 1/support tokens, so broadcasting it is bounded.
-        counted = tokens.join(F.broadcast(candidates), "term", "left_semi").groupBy("term").agg(
-            F.count("*").alias("est_n"))
-        counted = counted.checkpoint(eager=True)
-        kth = counted.orderBy(F.col("est_n").desc()).select("est_n").offset(k - 1).limit(1).collect()
-        if kth and kth[0][0] > support * n_rows:
-            break
-        support /= 2
-    return counted.orderBy(F.col("est_n").desc(), F.col("term")).limit(k).select(
-        "term", F.col("est_n").cast("bigint"))
+    # The candidate list holds at most 1/support tokens, so broadcasting it is bounded.
+    candidates = F.broadcast(frequent_candidates(tokens, support))
+    counted = tokens.join(candidates, "term", "left_semi").groupBy("term").agg(F.count("*").cast("bigint").alias("est_n"))
+    return counted.orderBy(F.col("est_n").desc(), F.col("term")).limit(k)
 
 
 def approx_quantiles(values: DataFrame, by: list[str], col: str, probs: list[float],

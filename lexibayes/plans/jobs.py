@@ -9,15 +9,18 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexibayes.functions.text import path_segment
 from lexibayes.operators import counts, evaluate, index, model as nb
 from lexibayes.operators.split import SEED, split_sizes, train_test_split
 from lexibayes.operators.terms import term_arrays
+from lexibayes.session import cut_lineage
 from lexibayes.sources import exports, packs
-from lexibayes.sources.corpus import corpus_scan, corpus_union
+from lexibayes.sources.corpus import DOC_COLUMNS, corpus_scan, doc_keys, is_hidden, latest_versions
 
 log = logging.getLogger(__name__)
 
@@ -25,8 +28,6 @@ SPLIT_SCHEMA = "doc_id string, doc_name string, content binary, split string, la
 CLASS_COUNTS_SCHEMA = "label string, n_docs bigint"
 TERM_COUNTS_SCHEMA = "label string, term string, n bigint"
 PREDICTIONS_SCHEMA = "doc_id string, doc_name string, predicted string, score double"
-# Files per (split, label) directory: spreads a large label over several writers.
-WRITERS_PER_LABEL = 8
 
 
 def split_corpus_job(files: DataFrame, out: str, root: str = "topics", seed: int = SEED,
@@ -34,9 +35,8 @@ def split_corpus_job(files: DataFrame, out: str, root: str = "topics", seed: int
     """Scan the current documents of a root, assign each to train or test and store the corpus
     partitioned by split and label. Returns the stored table and logs the split sizes."""
     docs = train_test_split(corpus_scan(files, root), seed=seed)
-    writer_bucket = F.pmod(F.xxhash64("doc_id"), F.lit(WRITERS_PER_LABEL))
     (docs.select("doc_id", "doc_name", "content", "split", "label")
-     .repartition("split", "label", writer_bucket)
+     .hint("rebalance", "split", "label")  # splits large labels over writers and merges small ones
      .write.mode(mode).partitionBy("split", "label").parquet(out))
     stored = read_split_corpus(files.sparkSession, out)
     for row in split_sizes(stored).collect():
@@ -183,15 +183,18 @@ def inverted_index_job(files: DataFrame, export: str, roots: tuple[str, ...] = (
     """Index whitespace tokens of the current files of several roots (doc_id = root/label/name) and
     export `term<TAB>postings_text`."""
     docs = all_roots(files, roots)
-    result = index.inverted_index(index.term_postings(docs))
+    result = cut_lineage(index.inverted_index(index.term_postings(docs)), spread=False)
     exports.table_export(result, export, ["term", "postings_text"], mode=mode)
     return result
 
 
 def all_roots(files: DataFrame, roots: tuple[str, ...] = ("topics", "regions")) -> DataFrame:
     """corpus_scan of several roots with doc_id prefixed by the root."""
-    union = corpus_union(*[(r, corpus_scan(files, r)) for r in roots])
-    return union.withColumn("doc_id", F.concat_ws("/", "root", "doc_id"))
+    wanted = reduce(Column.__or__, [F.col("path").startswith(f"corpus/{r}/") for r in roots])
+    keyed = doc_keys(files.where(wanted)).where(~is_hidden("doc_name")).withColumn("root", path_segment("path", 2))
+    keyed = keyed.withColumn("doc_id", F.concat_ws("/", "root", "doc_id"))
+    return latest_versions(keyed, ["doc_id"], ["root", *[c for c in DOC_COLUMNS if c not in ("doc_id", "modified_at", "content")]]).select(
+        "root", *DOC_COLUMNS)
 
 
 def import_counts_job(lines: DataFrame, out: str, mode: str = "errorifexists") -> DataFrame:

@@ -107,7 +107,7 @@ def merge_latest_versions(store: SnapshotTable, batch: DataFrame) -> str:
     distinct (modified_at, content) seen, so the result does not depend on how the
     rows are batched, and merging the same rows again changes nothing.
     """
-    digest = F.sha2(F.concat(F.col("modified_at").cast("string").cast("binary"), F.lit(b"|"), F.col("content")), 256)
+    digest = F.sha2(F.concat(F.unix_micros("modified_at").cast("string").cast("binary"), F.lit(b"|"), F.col("content")), 256)
     incoming = batch.select("path", "modified_at", "n_bytes", "content", F.array(digest).alias("version_keys"))
     current = store.read()
     rows = incoming if current is None else current.unionByName(incoming)
@@ -494,7 +494,10 @@ def inbox_predict_batch(spark: SparkSession, data: str) -> DataFrame:
 
 def approx_class_vocab_sizes(spark: SparkSession, data: str) -> DataFrame:
     """Estimated distinct line terms per label."""
-    return sketches.approx_class_vocab_sizes(_line_terms(topics(spark, data)))
+    docs = topics(spark, data)
+    estimates = sketches.approx_class_vocab_sizes(_line_terms(docs))
+    labels = docs.select("label").distinct()  # a label whose documents are all empty has no terms
+    return labels.join(estimates, "label", "left").select("label", F.coalesce("est_terms", F.lit(0).cast("bigint")).alias("est_terms"))
 
 
 def approx_distinct_terms(spark: SparkSession, data: str) -> DataFrame:

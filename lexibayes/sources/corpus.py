@@ -7,10 +7,13 @@ nested; the functions here turn that scan into one row per current document.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexibayes.functions.text import as_text, line_array, path_segment
+from lexibayes.sources.store import qualified
 
 CORPUS_FILES_SCHEMA = "path string, modified_at timestamp, n_bytes bigint, content binary"
 
@@ -22,19 +25,27 @@ def read_corpus_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CORPUS_FILES_SCHEMA).parquet(path)
 
 
-def scan_tree(spark: SparkSession, *roots: str) -> DataFrame:
+def scan_tree(spark: SparkSession, *folders: str) -> DataFrame:
     """Scan directory trees of text files into the raw corpus-scan columns.
 
-    Spark's binary-file source recurses into subdirectories, never splits a file and
-    skips names starting with `_` or `.`.
+    A folder is the whole tree, named `corpus`, or one root of it such as `corpus/topics`. Paths are
+    returned as `corpus/<root>/<label>/<file>` wherever the tree lies, so every job can read them.
+    Spark's binary-file source recurses into subdirectories, never splits a file and skips names
+    starting with `_` or `.`.
     """
-    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(roots))
-    return raw.select(
-        F.col("path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("n_bytes"),
-        F.col("content"),
-    )
+    scans = []
+    for folder in folders:
+        full = qualified(spark, folder).rstrip("/")
+        name = full.rsplit("/", 1)[-1]
+        raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+        within = F.substr(F.col("path"), F.lit(len(full) + 1))
+        scans.append(raw.select(
+            F.concat(F.lit("corpus" if name == "corpus" else f"corpus/{name}"), within).alias("path"),
+            F.col("modificationTime").alias("modified_at"),
+            F.col("length").alias("n_bytes"),
+            F.col("content"),
+        ))
+    return reduce(DataFrame.union, scans)
 
 
 def scan_tree_lines(spark: SparkSession, *roots: str) -> DataFrame:
@@ -95,7 +106,7 @@ def corpus_scan(files: DataFrame, root: str = "topics", keep_hidden: bool = Fals
     keyed = doc_keys(rows)
     if not keep_hidden:
         keyed = keyed.where(~is_hidden("doc_name"))
-    current = latest_versions(keyed, ["doc_id", "label", "doc_name"], ["n_bytes"])
+    current = latest_versions(keyed, ["doc_id"], ["label", "doc_name", "n_bytes"])
     return current.select(*DOC_COLUMNS)
 
 

@@ -26,6 +26,17 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as Spark's file sources report it."""
+    fs, hpath, _ = _fs(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
 def _children(spark: SparkSession, path: str) -> list[str]:
     fs, hpath, _ = _fs(spark, path)
     if not fs.exists(hpath):

@@ -1,12 +1,16 @@
 """Exports, imports, stored tables and their rerun behaviour."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
+from lexibayes.operators.terms import term_arrays
 from lexibayes.plans import jobs, recipes
 from lexibayes.plans.merge import CountStore
 from lexibayes.session import run_dir
 from lexibayes.sources import exports
+from lexibayes.sources.corpus import scan_tree
 from lexibayes.sources.store import SnapshotTable
 from tests.compare import rows_of_spark
 
@@ -66,3 +70,32 @@ def test_stored_split_is_replaced_only_on_request(spark, small, scratch):
     assert again.count() == n
     sizes = {r.split: r.n_docs for r in recipes.split_sizes(spark, small).collect()}
     assert {r.split: r.n for r in again.groupBy("split").agg(F.count("*").alias("n")).collect()} == sizes
+
+
+def test_scanned_tree_feeds_the_classifier(spark, scratch):
+    # Made-up stories for the test: each label has words of its own.
+    for label, word in (("energy", "oil"), ("sport", "goal")):
+        os.makedirs(f"{scratch}/corpus/topics/{label}")
+        for i in range(40):
+            with open(f"{scratch}/corpus/topics/{label}/{word}{i}.txt", "w") as f:
+                f.write(f"{word}\nnews\n{word}{i % 3}\n")
+    for folder in (f"{scratch}/corpus", f"{scratch}/corpus/topics"):
+        stored = jobs.split_corpus_job(scan_tree(spark, folder), f"{scratch}/split-{len(folder)}")
+        assert stored.count() == 80
+    jobs.save_model_counts(term_arrays(stored.where("split = 'train'"), "line"), f"{scratch}/model")
+    predicted = jobs.predict_test_job(stored, f"{scratch}/model", f"{scratch}/result").collect()
+    assert predicted and all(r.doc_id.split("/")[0] == r.predicted for r in predicted)
+
+
+def test_import_keeps_fields_with_spaces_and_nulls_what_does_not_fit(spark, scratch):
+    spark.createDataFrame([("energy\tNew York\t3",), ("energy\toil\t99999999999999999999",)], "value string").write.text(f"{scratch}/t")
+    rows = exports.table_import(spark, f"{scratch}/t", ["label", "term", "n"], ["string", "string", "bigint"], sep="\t").collect()
+    assert {tuple(r) for r in rows} == {("energy", "New York", 3), ("energy", "oil", None)}
+
+
+def test_oversized_counts_are_quarantined(spark):
+    lines = spark.createDataFrame([("legacy/r1/doc_type/part-r-0", 1, "energy\t5"), ("legacy/r1/doc_type/part-r-0", 2, "sport\t" + "9" * 30),
+                                   ("legacy/r1/doc_type/part-r-0", 3, "")], exports.COUNT_EXPORTS_SCHEMA)
+    rows, quarantine = exports.import_counts(lines)
+    assert [(r.label, r.n) for r in rows.collect()] == [("energy", 5)]
+    assert sorted(r.line_no for r in quarantine.collect()) == [2, 3]
