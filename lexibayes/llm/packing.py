@@ -24,8 +24,8 @@ from lexibayes.session import cut_lineage
 END = 0  # id that closes every document
 GRAIN = 8  # tokens per histogram bin
 GROUP_PIECES = 8192  # pieces packed together in one task
-KEPT_WORDS = 300_000  # bounds of a worker's memory of ids
-KEPT_PARTS = 900_000
+KEPT_WORDS = 1_000_000  # bounds of a worker's memory of ids
+KEPT_PARTS = 1_500_000
 
 
 class WordTokenizer:
