@@ -20,7 +20,7 @@ and w(c,t) = ln p(t|c) - u_c, stored for seen pairs only,
 
     score(d, c) = ln(N_c / N) + len(d) * u_c + sum over distinct terms t of d of tf(d,t) * w(c,t)
 
-so the sum is an equi-join on term and only documents x classes is dense.
+so the sum is an equi-join on term. Only scores of every class need documents x classes rows.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexibayes.operators.counts import doc_term_counts_from_arrays
+from lexibayes.operators.counts import class_doc_counts, class_term_counts_from_arrays, doc_term_counts_from_arrays
 from lexibayes.session import cut_lineage
 
 SMOOTHINGS = ("compat", "laplace")
@@ -47,6 +47,7 @@ class NaiveBayesModel:
     classes: DataFrame
     weights: DataFrame
     smoothing: str
+    prior_decides: bool = False  # among classes that share no term with a document (see predict)
 
     def likelihoods(self) -> DataFrame:
         """(label, term, prob) for seen pairs."""
@@ -80,68 +81,51 @@ def small_side(table: DataFrame, max_rows: int = MAX_BROADCAST_CLASSES) -> DataF
     return F.broadcast(table) if table.count() <= max_rows else table
 
 
-def _with_totals(df: DataFrame, totals: DataFrame, by: list[str]) -> DataFrame:
-    """Attach aggregate columns of `totals` (one row per group) to every row of df of that group.
-
-    Without groups the single total row becomes scalar subqueries; with groups it is
-    an equi-join on the group keys against a table with one row per group.
-    """
-    names = [c for c in totals.columns if c not in by]
-    if by:
-        return df.join(totals, by, "left")
-    return df.select("*", *[_scalar(totals.select(c)).alias(c) for c in names])
+def _with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate to every row, as scalar subqueries."""
+    return df.select("*", *[_scalar(totals.select(c)).alias(c) for c in totals.columns])
 
 
-def class_log_priors(class_counts: DataFrame, total_docs: int | None = None, by: list[str] | None = None) -> DataFrame:
-    """ln(N_c / N) per class, unsmoothed. N defaults to the sum of the class counts of the group."""
-    by = list(by or [])
-    if total_docs is not None:
-        return class_counts.select(*by, "label", F.ln(F.col("n_docs") / F.lit(total_docs)).alias("log_prior"))
-    totals = class_counts.groupBy(*by).agg(F.sum("n_docs").alias("_n_all"))
-    return _with_totals(class_counts, totals, by).select(
-        *by, "label", F.ln(F.col("n_docs") / F.col("_n_all")).alias("log_prior"))
+def class_log_priors(class_counts: DataFrame, total_docs: int | None = None) -> DataFrame:
+    """ln(N_c / N) per class, unsmoothed. N defaults to the sum of the class counts."""
+    total = F.lit(total_docs) if total_docs is not None else _scalar(class_counts.agg(F.sum("n_docs")))
+    return class_counts.select("label", F.ln(F.col("n_docs") / total).alias("log_prior"))
 
 
-def prune_rare_terms(counts: DataFrame, min_count: int, by: list[str] | None = None) -> DataFrame:
+def prune_rare_terms(counts: DataFrame, min_count: int) -> DataFrame:
     """Drop terms whose total count over all classes is below min_count, so they score as unseen."""
     if min_count <= 1:
         return counts
-    by = list(by or [])
-    keep = counts.groupBy(*by, "term").agg(F.sum("n").alias("_total")).where(F.col("_total") >= min_count)
-    return counts.join(keep.select(*by, "term"), by + ["term"], "left_semi")
+    keep = counts.groupBy("term").agg(F.sum("n").alias("_total")).where(F.col("_total") >= min_count)
+    return counts.join(keep.select("term"), "term", "left_semi")
 
 
 def train_from_counts(class_counts: DataFrame, counts: DataFrame, smoothing: str = "compat",
-                      total_terms: int | None = None, min_count: int = 1,
-                      by: list[str] | None = None, materialize: bool = True) -> NaiveBayesModel:
+                      total_terms: int | None = None, min_count: int = 1, materialize: bool = True,
+                      zero_counts: bool = False) -> NaiveBayesModel:
     """Build the model from class document counts (label, n_docs) and class-term counts (label, term, n).
 
-    With `by`, one independent model is trained per group of the given key columns
-    (folds, settings, training fractions) in the same pass. A class with documents
-    but no terms gets D_c = L_c = 0 and is still scored. Training on a set with no
-    terms fails.
+    A class with documents but no terms gets D_c = L_c = 0 and is still scored. Training
+    on a set with no terms fails. Say `zero_counts` when n may be 0, as in counts that
+    were not taken from documents.
 
     With `materialize` (the default) the counts are computed once and stored in the
     checkpoint folder, as fitting a model does: every later use (totals, weights,
     scoring) reads them instead of re-counting the corpus. Pass False when the
-    counts are already stored tables, or when they are larger than their input
-    (grouped models). The small class table is always stored.
+    counts are already stored tables. The small class table is always stored.
     """
     if smoothing not in SMOOTHINGS:
         raise ValueError(f"smoothing must be one of {SMOOTHINGS}, not {smoothing!r}")
-    by = list(by or [])
-    counts = prune_rare_terms(counts, min_count, by)
+    counts = prune_rare_terms(counts, min_count)
     if materialize:
         counts = cut_lineage(counts, spread=False)
         class_counts = cut_lineage(class_counts, 1)
-    stats = counts.groupBy(*by, "label").agg(F.count("*").alias("n_terms"), F.sum("n").alias("n_tokens"))
-    doc_totals = class_counts.groupBy(*by).agg(F.sum("n_docs").alias("_n_all"))
+    stats = counts.groupBy("label").agg(F.count("*").alias("n_terms"), F.sum("n").alias("n_tokens"))
     totals = [F.sum("n").alias("_tokens")]
     if smoothing == "laplace":
         totals.append(F.count_distinct("term").alias("_vocab"))
-    term_totals = counts.groupBy(*by).agg(*totals)
-    classes = _with_totals(_with_totals(class_counts.join(stats, by + ["label"], "left"), doc_totals, by),
-                           term_totals, by)
+    classes = _with_totals(_with_totals(class_counts.join(stats, "label", "left"),
+                                        class_counts.agg(F.sum("n_docs").alias("_n_all"))), counts.agg(*totals))
     tokens = F.lit(total_terms).cast("bigint") if total_terms is not None else F.coalesce("_tokens", F.lit(0))
     checked = F.when(tokens > 0, tokens).otherwise(F.raise_error(F.lit("the training set has no terms")))
     n_terms = F.coalesce("n_terms", F.lit(0)).cast("bigint")
@@ -153,7 +137,6 @@ def train_from_counts(class_counts: DataFrame, counts: DataFrame, smoothing: str
         denom = (n_tokens + F.col("_vocab")).cast("double")
         unseen = -F.ln(denom)
     classes = classes.select(
-        *by,
         "label",
         F.col("n_docs").cast("bigint").alias("n_docs"),
         n_terms.alias("n_terms"),
@@ -161,25 +144,22 @@ def train_from_counts(class_counts: DataFrame, counts: DataFrame, smoothing: str
         F.ln(F.col("n_docs") / F.col("_n_all")).alias("log_prior"),
         denom.alias("denom"),
         unseen.alias("unseen_log"),
-    ).withColumn("class_idx", F.row_number().over(Window.partitionBy(*by).orderBy("label")))
-    # The class table (one row per group and class) is stored and, when its row count
-    # allows, broadcast, so that the large sides of every join stream past it in parallel.
+    ).withColumn("class_idx", F.row_number().over(Window.partitionBy().orderBy("label")))
+    # The class table (one row per class) is stored and, when its row count allows,
+    # broadcast, so that the large sides of every join stream past it in parallel.
     classes = small_side(cut_lineage(classes, 1))
     log_prob = F.ln((F.col("n") + 1) / F.col("denom"))
-    weights = counts.join(classes.select(*by, "label", "denom", "unseen_log"), by + ["label"]).select(
-        *by, "label", "term", "n", log_prob.alias("log_prob"), (log_prob - F.col("unseen_log")).alias("weight"))
-    return NaiveBayesModel(classes=classes, weights=weights, smoothing=smoothing)
+    weights = counts.join(classes.select("label", "denom", "unseen_log"), "label").select(
+        "label", "term", "n", log_prob.alias("log_prob"), (log_prob - F.col("unseen_log")).alias("weight"))
+    return NaiveBayesModel(classes=classes, weights=weights, smoothing=smoothing,
+                           prior_decides=smoothing == "compat" and total_terms is None and not zero_counts)
 
 
 def train(train_docs: DataFrame, smoothing: str = "compat", total_terms: int | None = None,
-          min_count: int = 1, by: list[str] | None = None, materialize: bool = True) -> NaiveBayesModel:
+          min_count: int = 1) -> NaiveBayesModel:
     """Train on documents carrying `label` and a `terms` array (see operators.terms.term_arrays)."""
-    by = list(by or [])
-    class_counts = train_docs.groupBy(*by, "label").agg(F.count("*").alias("n_docs"))
-    term_counts = train_docs.select(*by, "label", F.explode("terms").alias("term")).groupBy(
-        *by, "label", "term").agg(F.count("*").alias("n"))
-    return train_from_counts(class_counts, term_counts, smoothing=smoothing, total_terms=total_terms,
-                             min_count=min_count, by=by, materialize=materialize)
+    return train_from_counts(class_doc_counts(train_docs), class_term_counts_from_arrays(train_docs), smoothing=smoothing,
+                             total_terms=total_terms, min_count=min_count)
 
 
 def term_likelihoods(class_counts: DataFrame, counts: DataFrame, smoothing: str = "compat",
@@ -194,45 +174,51 @@ def term_likelihoods(class_counts: DataFrame, counts: DataFrame, smoothing: str
         "label", F.lit(None).cast("string").alias("term"), F.exp("unseen_log").alias("prob")))
 
 
-def combine_models(models: dict[str, NaiveBayesModel], key: str = "setting") -> NaiveBayesModel:
-    """Stack several models into one grouped by `key`, so they are scored in one pass."""
-    classes = weights = None
-    for name, m in models.items():
-        c = m.classes.select(F.lit(name).alias(key), *m.classes.columns)
-        w = m.weights.select(F.lit(name).alias(key), *m.weights.columns)
-        classes = c if classes is None else classes.unionByName(c)
-        weights = w if weights is None else weights.unionByName(w)
-    return NaiveBayesModel(classes=small_side(cut_lineage(classes, 1)), weights=weights, smoothing="mixed")
-
+def doc_class_scores(docs: DataFrame, model: NaiveBayesModel, keys: list[str] | None = None) -> DataFrame:
+    """Score every document against every class: (keys..., label, score).
 
-def doc_class_scores(docs: DataFrame, model: NaiveBayesModel, keys: list[str] | None = None,
-                     by: list[str] | None = None) -> DataFrame:
-    """Score every document against every class of its group: (by..., keys..., label, score).
-
-    `docs` carries the group and key columns, a `terms` array and `n_terms`. The dense
-    part (documents x classes) is an equi-join on a class index generated per
-    document; the sparse part joins distinct document terms to the seen weights on
-    `term`. Both are summed in one aggregate with map-side combining. Spark broadcasts
-    the model tables when their measured size allows and shuffles them otherwise.
+    `docs` carries the key columns, a `terms` array and `n_terms`. The result has documents x
+    classes rows; where only the best class is wanted, `predict` forms fewer. The dense part
+    joins a class index generated per document; the sparse part joins distinct document terms
+    to the seen weights on `term`. Both are summed in one aggregate with map-side combining.
     """
     keys = list(keys or ["doc_id"])
-    by = list(by or [])
     classes = model.classes
-    per_group = classes.groupBy(*by).agg(F.count("*").alias("_k"))
-    sized = _with_totals(docs.select(*by, *keys, "n_terms"), per_group, by)
+    sized = _with_totals(docs.select(*keys, "n_terms"), classes.agg(F.count("*").alias("_k")))
     class_idx = F.explode(F.when(F.col("_k") > 0, F.sequence(F.lit(1), F.col("_k").cast("int"))))
-    class_side = classes.select(*by, "class_idx", "label", "log_prior", "unseen_log")
     dense = (
-        sized.select(*by, *keys, "n_terms", class_idx.alias("class_idx"))
-        .join(class_side, by + ["class_idx"])
-        .select(*by, *keys, "label", (F.col("log_prior") + F.col("n_terms") * F.col("unseen_log")).alias("part"))
-    )
-    sparse = (
-        doc_term_counts_from_arrays(docs, by + keys)
-        .join(model.weights.select(*by, "term", "label", "weight"), by + ["term"])
-        .select(*by, *keys, "label", (F.col("tf") * F.col("weight")).alias("part"))
+        sized.select(*keys, "n_terms", class_idx.alias("class_idx"))
+        .join(classes.select("class_idx", "label", "log_prior", "unseen_log"), "class_idx")
+        .select(*keys, "label", (F.col("log_prior") + F.col("n_terms") * F.col("unseen_log")).alias("part"))
     )
-    return dense.unionByName(sparse).groupBy(*by, *keys, "label").agg(F.sum("part").alias("score"))
+    return dense.unionByName(_shared_terms(docs, model, keys)).groupBy(*keys, "label").agg(F.sum("part").alias("score"))
+
+
+def _shared_terms(docs: DataFrame, model: NaiveBayesModel, keys: list[str]) -> DataFrame:
+    """What each term of a document adds to the score of each class that has seen it: (keys..., label, part)."""
+    return (doc_term_counts_from_arrays(docs, keys).join(model.weights.select("term", "label", "weight"), "term")
+            .select(*keys, "label", (F.col("tf") * F.col("weight")).alias("part")))
+
+
+def predict(docs: DataFrame, model: NaiveBayesModel, keys: list[str] | None = None) -> DataFrame:
+    """The highest-scoring class of every document: (keys..., predicted, score); ties go to the smallest label.
+
+    If every class treats unseen terms alike and no seen term lowers a score (`prior_decides`), a
+    class that shares no term with a document can win only by the largest prior. So only the classes
+    that share a term are scored, and the one with the largest prior.
+    """
+    keys = list(keys or ["doc_id"])
+    if not model.prior_decides:
+        return best_class(doc_class_scores(docs, model, keys), keys)
+    usual = F.min(F.struct((-F.col("log_prior")).alias("neg"), "label", "unseen_log")).alias("_usual")
+    start = _with_totals(docs.select(*keys, "n_terms"), model.classes.agg(usual)).where("_usual IS NOT NULL").select(
+        *keys, "_usual.label", F.lit(0.0).alias("part"), (F.col("n_terms") * F.col("_usual.unseen_log")).alias("unseen"))
+    shared = _shared_terms(docs, model, keys).withColumn("unseen", F.lit(None).cast("double"))
+    gains = (start.unionByName(shared).groupBy(*keys, "label").agg(F.sum("part").alias("part"), F.max("unseen").alias("unseen"))
+             .join(model.classes.select("label", "log_prior"), "label"))
+    best = F.min(F.struct((-F.col("part") - F.col("log_prior")).alias("neg"), "label")).alias("_b")
+    return gains.groupBy(*keys).agg(best, F.max("unseen").alias("unseen")).select(
+        *keys, F.col("_b.label").alias("predicted"), (F.col("unseen") - F.col("_b.neg")).alias("score"))
 
 
 def best_class(scores: DataFrame, keys: list[str] | None = None) -> DataFrame:

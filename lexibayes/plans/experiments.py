@@ -1,18 +1,23 @@
 """Experiments over the classifier: cross-validation, smoothing comparison, learning curve and
 setting selection.
 
-Each trains many models, and each runs them as one grouped Spark job: documents
-carry a group column (fold, setting or fraction) and the model functions take it
-as a grouping key, so all models are counted, trained and scored together.
+Each trains many models on overlapping documents, yet counts the corpus once: a row per (label, term)
+holds its count in the training set of every model. Test documents are joined to these rows once, too.
+With n the count of a term in the training documents of a class and tf that in the test document, all
+scores of the pair follow from two sums over the terms that the class has seen,
+
+    sum of tf * ln(n + 1)    and    sum of tf,
+
+whatever the smoothing. So neither counts nor documents are copied per model.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexibayes.operators import evaluate, model as nb
-from lexibayes.operators.counts import class_doc_counts, class_term_counts_from_arrays
+from lexibayes.operators.counts import doc_term_counts_from_arrays
 from lexibayes.operators.split import BUCKETS, SEED, TEST_BUCKETS, fold_of, with_bucket
 from lexibayes.operators.terms import term_arrays
 from lexibayes.session import cut_lineage
@@ -21,36 +26,77 @@ from lexibayes.session import cut_lineage
 ORIGINAL_TERM_TOTAL = 586783
 
 
-def _predict_grouped(model: nb.NaiveBayesModel, docs: DataFrame, by: list[str]) -> DataFrame:
-    scores = nb.doc_class_scores(docs, model, ["doc_id"], by=by)
-    return nb.best_class(scores, by + ["doc_id"])
-
+def count_models(docs: DataFrame, trains: list[Column], smoothings: tuple[str, ...] = ("compat",),
+                 min_counts: tuple[int, ...] = (1,)) -> tuple[DataFrame, DataFrame]:
+    """Count the training sets of several models over documents with `label` and `terms`.
 
-def train_by_membership(arrays: DataFrame, member, key: str, smoothing: str = "compat",
-                        min_count: int = 1) -> nb.NaiveBayesModel:
-    """Train one model per value of `key`, where `member` is an array column listing the models a
-    document trains.
+    `trains` tells for each training set whether a document belongs to it. Models are numbered through
+    the training sets, once for each of `min_counts`, below which a term counts as unseen. Returns
 
-    Documents with the same membership are counted together first; only those
-    aggregated counts are then copied to each model they belong to, so no document
-    text or token is duplicated.
+    - terms: label, term and `n`, an array with one count per model;
+    - classes: model, smoothing, label, n_docs, log_prior, log_denom and log_unseen, where a seen term has
+      probability (n + 1) / denom and an unseen one 1 / unseen.
     """
-    parts = arrays.withColumn("_models", member)
-    class_counts = (parts.groupBy("_models", "label").agg(F.count("*").alias("n_docs"))
-                    .select(F.explode("_models").alias(key), "label", "n_docs")
-                    .groupBy(key, "label").agg(F.sum("n_docs").cast("bigint").alias("n_docs")))
-    term_counts = (parts.select("_models", "label", F.explode("terms").alias("term"))
-                   .groupBy("_models", "label", "term").agg(F.count("*").alias("n"))
-                   .select(F.explode("_models").alias(key), "label", "term", "n")
-                   .groupBy(key, "label", "term").agg(F.sum("n").cast("bigint").alias("n")))
-    # The per-model counts are larger than their input (each group's counts are copied to every
-    # model it trains), so they stay lazy rather than being stored.
-    return nb.train_from_counts(class_counts, term_counts, smoothing=smoothing, min_count=min_count, by=[key],
-                                materialize=False)
-
-
-def _other_folds(k: int):
-    return F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda f: f != F.col("fold"))
+    marks = [f"_in{i}" for i in range(len(trains))]
+    marked = docs.select("label", "terms", *[t.alias(m) for t, m in zip(trains, marks)])
+    terms = marked.select("label", F.explode("terms").alias("term"), *marks).groupBy("label", "term").agg(
+        F.array(*[F.count_if(m) for m in marks]).alias("n"))
+    if min_counts != (1,):
+        totals = [F.sum(F.col("n")[i]).over(Window.partitionBy("term")) for i in range(len(marks))]
+        terms = terms.select("label", "term", F.array(*[F.when(total >= least, F.col("n")[i]).otherwise(0)
+                                                         for least in min_counts for i, total in enumerate(totals)]).alias("n"))
+    terms = cut_lineage(terms, spread=False)
+    n = [F.col("n")[i] for i in range(len(marks) * len(min_counts))]
+    sizes = terms.groupBy("label").agg(F.array(*[F.struct(
+        F.count_if(x > 0).alias("n_terms"), F.sum(x).alias("n_tokens")) for x in n]).alias("size"))
+    vocabulary = F.lit(None).cast("array<bigint>")
+    if "laplace" in smoothings:
+        seen = terms.groupBy("term").agg(*[(F.max(x) > 0).alias(f"_{i}") for i, x in enumerate(n)])
+        vocabulary = seen.agg(F.array(*[F.count_if(f"_{i}") for i in range(len(n))])).scalar()
+    counted = marked.groupBy("label").agg(F.array(*[F.count_if(m) for m in marks]).alias("docs")).join(sizes, "label", "left")
+    classes = counted.withColumn("vocabulary", vocabulary).select("label", F.explode(F.array(*[F.struct(
+        F.lit(i).alias("model"), F.col("docs")[i % len(marks)].alias("n_docs"),
+        F.coalesce(F.col("size")[i]["n_terms"], F.lit(0)).alias("n_terms"),
+        F.coalesce(F.col("size")[i]["n_tokens"], F.lit(0)).alias("n_tokens"),
+        F.col("vocabulary")[i].alias("vocabulary")) for i in range(len(n))])).alias("m")).select("label", "m.*").where("n_docs > 0")
+    every = Window.partitionBy("model")
+    classes = classes.withColumns({"all_docs": F.sum("n_docs").over(every), "all_tokens": F.sum("n_tokens").over(every)})
+    total = F.when(F.col("all_tokens") > 0, F.col("all_tokens")).otherwise(F.raise_error(F.lit("a training set has no terms")))
+    laplace = F.col("n_tokens") + F.col("vocabulary")
+    denominators = {"compat": (F.col("n_terms") + total, total),
+                    "compat_fixed": (F.col("n_terms") + ORIGINAL_TERM_TOTAL, F.lit(ORIGINAL_TERM_TOTAL)),
+                    "laplace": (laplace, laplace)}
+    logs = F.explode(F.array(*[F.struct(F.lit(s).alias("smoothing"), F.ln(denominators[s][0]).alias("log_denom"),
+                                        F.ln(denominators[s][1]).alias("log_unseen")) for s in smoothings]))
+    classes = classes.select("model", "label", "n_docs", F.ln(F.col("n_docs") / F.col("all_docs")).alias("log_prior"),
+                             logs.alias("s")).select("*", "s.*").drop("s")
+    return terms, nb.small_side(cut_lineage(classes, 1))
+
+
+def predict_models(docs: DataFrame, terms: DataFrame, classes: DataFrame, first: Column | None = None, step: int = 1,
+                   times: int = 1) -> DataFrame:
+    """The best class of each document under several models: doc_id, model, smoothing, predicted, score.
+
+    A document is scored by the models first, first + step, ..., `times` in all, under each smoothing.
+    """
+    keys = ["doc_id", "n_terms", "_first"]
+    docs = docs.withColumn("_first", (first if first is not None else F.lit(0)).cast("int"))
+    models = [F.col("_first") + i * step for i in range(times)]
+    n = [F.col("n")[m] for m in models]
+    shared = doc_term_counts_from_arrays(docs, keys).join(terms, "term").select(
+        *keys, "label", *[(F.col("tf") * F.ln(x + 1)).alias(f"gain{i}") for i, x in enumerate(n)],
+        *[F.when(x > 0, F.col("tf")).otherwise(0).alias(f"seen{i}") for i, x in enumerate(n)])
+    # Classes that share no term with a document have sums of 0 and can win by their prior.
+    labels = classes.agg(F.collect_set("label")).scalar()
+    others = docs.select(*keys, F.explode(labels).alias("label"), *[F.lit(0.0).alias(f"gain{i}") for i in range(times)],
+                         *[F.lit(0).cast("bigint").alias(f"seen{i}") for i in range(times)])
+    sums = shared.unionByName(others).groupBy(*keys, "label").agg(
+        F.array(*[F.struct(m.alias("model"), F.sum(f"gain{i}").alias("gain"), F.sum(f"seen{i}").alias("seen"))
+                  for i, m in enumerate(models)]).alias("sums"))
+    scored = sums.select("doc_id", "n_terms", "label", F.inline("sums")).join(classes, ["model", "label"])
+    score = (F.col("log_prior") - F.col("n_terms") * F.col("log_unseen") + F.col("gain")
+             - F.col("seen") * (F.col("log_denom") - F.col("log_unseen")))
+    return nb.best_class(scored.withColumn("score", score), ["doc_id", "model", "smoothing"])
 
 
 def cross_validate(docs: DataFrame, k: int = 10, seed: int = SEED, smoothing: str = "compat") -> DataFrame:
@@ -59,39 +105,20 @@ def cross_validate(docs: DataFrame, k: int = 10, seed: int = SEED, smoothing: st
     Returns fold, n_test, n_correct, accuracy, macro_f1; a fold with no documents is absent.
     """
     arrays = cut_lineage(term_arrays(fold_of(docs, k, seed), "line"))
-    model = train_by_membership(arrays, _other_folds(k), "fold", smoothing=smoothing)
-    predictions = _predict_grouped(model, arrays, ["fold"])
-    labelled = evaluate.labelled_predictions(predictions)
-    return evaluate.summary(labelled, by=["fold"]).select(
+    terms, classes = count_models(arrays, [F.col("fold") != i for i in range(k)], (smoothing,))
+    predictions = predict_models(arrays, terms, classes, first=F.col("fold")).withColumnRenamed("model", "fold")
+    return evaluate.summary(evaluate.labelled_predictions(predictions), by=["fold"]).select(
         F.col("fold").cast("int"), "n_test", "n_correct", "accuracy", "macro_f1")
 
 
-def smoothing_models(train_docs: DataFrame) -> nb.NaiveBayesModel:
-    """compat with the computed term total, compat with the original constant, and Laplace, stacked.
-
-    The three models differ only in how they turn the same counts into
-    probabilities, so the counts are taken and stored once.
-    """
-    class_counts = cut_lineage(class_doc_counts(train_docs), 1)
-    counts = cut_lineage(class_term_counts_from_arrays(train_docs), spread=False)
-    return nb.combine_models({
-        "compat": nb.train_from_counts(class_counts, counts, "compat", materialize=False),
-        "compat_fixed": nb.train_from_counts(class_counts, counts, "compat", total_terms=ORIGINAL_TERM_TOTAL,
-                                             materialize=False),
-        "laplace": nb.train_from_counts(class_counts, counts, "laplace", materialize=False),
-    })
-
-
 def smoothing_sweep(split_docs: DataFrame) -> DataFrame:
-    """Test results of each smoothing setting on the fixed split: setting, n_test, n_correct,
-    accuracy, macro_f1."""
+    """Test results on the fixed split of compat with the computed term total, compat with the original
+    constant, and Laplace: setting, n_test, n_correct, accuracy, macro_f1."""
     arrays = cut_lineage(term_arrays(split_docs, "line"))
-    model = smoothing_models(arrays.where(F.col("split") == "train"))
-    settings = F.array(*[F.lit(s) for s in ("compat", "compat_fixed", "laplace")])
-    test = arrays.where(F.col("split") == "test").withColumn("setting", F.explode(settings))
-    labelled = evaluate.labelled_predictions(_predict_grouped(model, test, ["setting"]))
-    return evaluate.summary(labelled, by=["setting"]).select("setting", "n_test", "n_correct", "accuracy",
-                                                              "macro_f1")
+    terms, classes = count_models(arrays.where("split = 'train'"), [F.lit(True)], ("compat", "compat_fixed", "laplace"))
+    predictions = predict_models(arrays.where("split = 'test'"), terms, classes).withColumnRenamed("smoothing", "setting")
+    return evaluate.summary(evaluate.labelled_predictions(predictions), by=["setting"]).select(
+        "setting", "n_test", "n_correct", "accuracy", "macro_f1")
 
 
 def learning_curve(docs: DataFrame, fractions: tuple[float, ...] = (0.1, 0.25, 0.5, 1.0), seed: int = SEED,
@@ -103,41 +130,34 @@ def learning_curve(docs: DataFrame, fractions: tuple[float, ...] = (0.1, 0.25, 0
     smaller ones. Returns fraction, n_train, n_classes, n_correct, accuracy.
     """
     arrays = cut_lineage(term_arrays(with_bucket(docs, seed, buckets), "line"))
-    span = buckets - test_buckets
-    fr = F.array(*[F.lit(float(f)) for f in fractions])
-    member = F.filter(fr, lambda f: (F.col("bucket") - test_buckets) < f * span)
-    model = train_by_membership(arrays.where(F.col("bucket") >= test_buckets), member, "fraction")
-    test = arrays.where(F.col("bucket") < test_buckets).withColumn("fraction", F.explode(fr))
-    labelled = evaluate.labelled_predictions(_predict_grouped(model, test, ["fraction"]))
-    acc = evaluate.accuracy_counts(labelled, by=["fraction"])
-    sizes = model.classes.groupBy("fraction").agg(F.sum("n_docs").alias("n_train"),
-                                                  F.count("*").alias("n_classes"))
-    return sizes.join(acc, "fraction", "left").select(
-        "fraction", F.col("n_train").cast("bigint"), F.col("n_classes").cast("bigint"),
+    trains = [(F.col("bucket") - test_buckets) < float(f) * (buckets - test_buckets) for f in fractions]
+    terms, classes = count_models(arrays.where(F.col("bucket") >= test_buckets), trains)
+    predictions = predict_models(arrays.where(F.col("bucket") < test_buckets), terms, classes, times=len(fractions))
+    accuracy = evaluate.accuracy_counts(evaluate.labelled_predictions(predictions), by=["model"])
+    sizes = classes.groupBy("model").agg(F.sum("n_docs").alias("n_train"), F.count("*").alias("n_classes"))
+    fraction = F.array(*[F.lit(float(f)) for f in fractions])[F.col("model")]
+    return sizes.join(accuracy, "model", "left").select(
+        fraction.alias("fraction"), F.col("n_train").cast("bigint"), F.col("n_classes").cast("bigint"),
         F.coalesce("n_correct", F.lit(0)).cast("bigint").alias("n_correct"), "accuracy")
 
 
-TUNING_GRID = [("compat", 1), ("compat", 2), ("compat", 5), ("laplace", 1), ("laplace", 2), ("laplace", 5)]
+# Settings to choose from; of equally good ones the first wins.
+TUNED_SMOOTHINGS = ("compat", "laplace")
+TUNED_MIN_COUNTS = (1, 2, 5)
 
 
 def choose_setting(train_docs: DataFrame, k: int = 5, seed: int = SEED) -> tuple[str, int]:
     """Pick smoothing and minimum term count by k-fold cross-validated accuracy on training
-    documents only; ties keep the earlier setting of the grid (the default first). The documents
-    may already carry their `terms` array."""
+    documents only. The documents may already carry their `terms` array."""
     arrays = fold_of(train_docs, k, seed)
     if "terms" not in arrays.columns:
         arrays = cut_lineage(term_arrays(arrays, "line"))
-    models = {f"{s}:{m}": train_by_membership(arrays, _other_folds(k), "fold", smoothing=s, min_count=m)
-              for s, m in TUNING_GRID}
-    stacked = nb.combine_models(models)
-    names = F.array(*[F.lit(n) for n in models])
-    test = arrays.withColumn("setting", F.explode(names))
-    labelled = evaluate.labelled_predictions(_predict_grouped(stacked, test, ["setting", "fold"]))
-    scores = {r["setting"]: r["accuracy"] or 0.0 for r in
-              evaluate.accuracy_counts(labelled, by=["setting"]).collect()}
-    best = max(models, key=lambda n: (scores.get(n, 0.0), -list(models).index(n)))
-    smoothing, min_count = best.split(":")
-    return smoothing, int(min_count)
+    terms, classes = count_models(arrays, [F.col("fold") != i for i in range(k)], TUNED_SMOOTHINGS, TUNED_MIN_COUNTS)
+    predictions = predict_models(arrays, terms, classes, first=F.col("fold"), step=k, times=len(TUNED_MIN_COUNTS))
+    labelled = evaluate.labelled_predictions(predictions.withColumn("least", F.floor(F.col("model") / k)))
+    correct = {(r["smoothing"], TUNED_MIN_COUNTS[r["least"]]): r["n_correct"]
+               for r in evaluate.accuracy_counts(labelled, by=["smoothing", "least"]).collect()}
+    return max(((s, m) for s in TUNED_SMOOTHINGS for m in TUNED_MIN_COUNTS), key=lambda setting: correct.get(setting, 0))
 
 
 def tuned_classifier(split_docs: DataFrame) -> DataFrame:
@@ -148,6 +168,5 @@ def tuned_classifier(split_docs: DataFrame) -> DataFrame:
     arrays = cut_lineage(term_arrays(split_docs, "line"))
     smoothing, min_count = choose_setting(arrays.where(F.col("split") == "train"))
     model = nb.train(arrays.where(F.col("split") == "train"), smoothing, min_count=min_count)
-    scores = nb.doc_class_scores(arrays.where(F.col("split") == "test"), model)
-    return nb.best_class(scores).select(
+    return nb.predict(arrays.where(F.col("split") == "test"), model).select(
         "doc_id", "predicted", F.lit(smoothing).alias("smoothing"), F.lit(min_count).cast("int").alias("min_count"))

@@ -150,7 +150,7 @@ def predict(model: nb.NaiveBayesModel, docs: DataFrame, keys: list[str] | None =
     """(keys..., predicted, score) for documents with a text column; null text is empty."""
     keys = keys or ["doc_id"]
     arrays = term_arrays(docs.select(*keys, text_col), tokenizer, text_col)
-    return nb.best_class(nb.doc_class_scores(arrays, model, keys), keys)
+    return nb.predict(arrays, model, keys)
 
 
 def predict_test_job(stored: DataFrame, model_dir: str, export: str, table: str | None = None,
@@ -217,7 +217,7 @@ def model_from_exports(rows: DataFrame, run: str | None = None) -> nb.NaiveBayes
         F.sum("n").cast("bigint").alias("n_docs"))
     term_counts = rows.where(F.col("kind") == "term_counts").groupBy("label", "term").agg(
         F.sum("n").cast("bigint").alias("n"))
-    return nb.train_from_counts(class_counts, term_counts)
+    return nb.train_from_counts(class_counts, term_counts, zero_counts=True)
 
 
 def train_evaluate_job(files: DataFrame, out: str, root: str = "topics") -> DataFrame:

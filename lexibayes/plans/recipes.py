@@ -260,20 +260,21 @@ def doc_class_scores(spark: SparkSession, data: str) -> DataFrame:
 
 def predict_compat(spark: SparkSession, data: str) -> DataFrame:
     """Best compat class per test document."""
-    return nb.best_class(_compat_scores(spark, data)).select("doc_id", "predicted")
+    model, test = _compat(spark, data)
+    return nb.predict(test, model).select("doc_id", "predicted")
 
 
 def predict_laplace(spark: SparkSession, data: str) -> DataFrame:
     """Best Laplace-smoothed class per test document with its score."""
     train, test = _train_arrays(spark, data)
-    return nb.best_class(nb.doc_class_scores(test, nb.train(train, "laplace")))
+    return nb.predict(test, nb.train(train, "laplace"))
 
 
 def predict_by_name(spark: SparkSession, data: str) -> DataFrame:
     """One prediction per test file name: the class of the single highest score over its documents."""
     model, test = _compat(spark, data)
-    scores = nb.doc_class_scores(test, model, ["doc_id", "doc_name"])
-    return nb.best_class(scores, ["doc_name"]).select("doc_name", "predicted")
+    best = nb.predict(test, model, ["doc_id", "doc_name"]).withColumnRenamed("predicted", "label")
+    return nb.best_class(best, ["doc_name"]).select("doc_name", "predicted")
 
 
 def top_classes(spark: SparkSession, data: str) -> DataFrame:
@@ -289,7 +290,7 @@ def score_margin(spark: SparkSession, data: str) -> DataFrame:
 def region_predict(spark: SparkSession, data: str) -> DataFrame:
     """Train and predict on the regions root."""
     model, test = _compat(spark, data, "regions")
-    return nb.best_class(nb.doc_class_scores(test, model))
+    return nb.predict(test, model)
 
 
 # ----------------------------------------------------------------------------- evaluation
@@ -426,7 +427,7 @@ def predict_from_exports(spark: SparkSession, data: str, run: str | None = None)
     chosen = F.lit(run) if run is not None else rows.agg(F.min("run")).scalar()
     model = jobs.model_from_exports(rows.where(F.col("run") == chosen))
     _, test = _train_arrays(spark, data)
-    return nb.best_class(nb.doc_class_scores(test, model))
+    return nb.predict(test, model)
 
 
 def model_counts_merge(spark: SparkSession, data: str) -> DataFrame:
@@ -463,7 +464,7 @@ def inverted_index(spark: SparkSession, data: str) -> DataFrame:
 
 
 def posting_blocks(spark: SparkSession, data: str) -> DataFrame:
-    """Posting lists of both roots cut into blocks bounded by a partition, for frequent terms."""
+    """Posting lists of both roots cut into blocks of at most 10,000 postings."""
     return index.posting_blocks(term_postings(spark, data))
 
 

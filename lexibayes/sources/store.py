@@ -9,13 +9,14 @@ Two conventions, both built on plain Parquet and Spark's own commit protocol:
 - A *batch log* holds the output of streaming micro-batches as `batch-<id>/attempt-<uuid>`.
   A batch that already has a committed attempt is skipped, so replaying a batch
   after a restart adds nothing; readers take the first committed attempt per batch.
-  Each batch writes only its own rows, so the cost of a batch does not grow with
-  the table.
+  Each batch writes only its own rows. Compaction stores all batches up to one as a
+  single table `upto-<id>`, which readers take in their place.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -113,18 +114,28 @@ class BatchLog:
         df.write.mode("errorifexists").parquet(f"{self._batch_dir(batch_id)}/attempt-{uuid.uuid4().hex}")
 
     def paths(self, before: int | None = None) -> list[str]:
-        """The committed attempt of every batch (the first one), optionally only batches below `before`."""
-        out = []
-        for b in _children(self.spark, self.root):
-            if not b.startswith("batch-"):
+        """What holds the rows of all batches, or of those below `before`: the newest compacted table
+        and the committed attempt (the first one) of every later batch."""
+        out, compacted = [], -1
+        entries = [(kind, int(number)) for kind, number in (c.split("-", 1) for c in _children(self.spark, self.root))
+                   if before is None or int(number) < before]
+        for kind, number in sorted(entries, key=lambda e: (e[0] == "batch", -e[1] if e[0] == "upto" else e[1])):
+            if compacted >= (0 if kind == "upto" else number):
                 continue
-            if before is not None and int(b.split("-", 1)[1]) >= before:
-                continue
-            attempts = self._attempts(f"{self.root}/{b}")
+            attempts = self._attempts(f"{self.root}/{kind}-{number:012d}")
             if attempts:
                 out.append(attempts[0])
+                compacted = number if kind == "upto" else compacted
         return out
 
+    def compact(self, schema: str, reduce: Callable[[DataFrame], DataFrame]) -> None:
+        """Store all batches so far as one table, reduced to what readers need. Run it between micro-batches."""
+        last = max((int(c.split("-", 1)[1]) for c in _children(self.spark, self.root)), default=None)
+        if last is not None:
+            columns = [field.split()[0] for field in schema.split(",")]
+            reduce(self.read(schema)).select(*columns).write.parquet(
+                f"{self.root}/upto-{last:012d}/attempt-{uuid.uuid4().hex}")
+
     def read(self, schema: str, before: int | None = None) -> DataFrame:
         paths = self.paths(before)
         if not paths:

@@ -186,3 +186,29 @@ def test_posting_blocks_rebuild_the_lists(spark):
     whole = {r.term: [(p.doc_id, p.tf) for p in r.postings] for r in index.inverted_index(postings).collect()}
     assert rebuilt == whole
     assert max(len(b.postings) for b in blocks) < 20
+
+
+@pytest.mark.parametrize("smoothing,total_terms", [("compat", None), ("compat", 3), ("laplace", None)])
+def test_predictions_are_the_best_of_all_scores(spark, smoothing, total_terms):
+    # Made-up documents: `a` and `b` tie, `c` has the largest prior, one document is empty and one has unseen terms only.
+    train = [("1", "a", "x y"), ("2", "b", "x y"), ("3", "c", "z"), ("4", "c", "z w v u"), ("5", "d", "")]
+    test = [("6", "", "x"), ("7", "", ""), ("8", "", "q q"), ("9", "", "z x y"), ("10", "", "y y y y")]
+    train, test = (term_arrays(spark.createDataFrame([(i, c, "\n".join(t.split()).encode()) for i, c, t in rows],
+                                                     "doc_id string, label string, content binary")) for rows in (train, test))
+    model = nb.train(train, smoothing, total_terms=total_terms)
+    full = {r.doc_id: r for r in nb.best_class(nb.doc_class_scores(test, model)).collect()}
+    found = {r.doc_id: r for r in nb.predict(test, model).collect()}
+    assert set(found) == set(full) and len(found) == 5
+    for doc_id, r in found.items():
+        assert r.predicted == full[doc_id].predicted and r.score == pytest.approx(full[doc_id].score)
+    if total_terms is None:
+        assert found["10"].predicted == "a" and found["7"].predicted == "c"
+
+
+def test_posting_blocks_are_bounded(spark):
+    postings = spark.range(5000).selectExpr("IF(id % 5 = 0, 'rare', 'often') AS term", "lpad(id, 5, '0') AS doc_id", "1L AS tf")
+    for partitions in ("2", "8"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        rows = index.posting_blocks(postings, 300).collect()
+        sizes = [len(r.postings) for r in rows]
+        assert max(sizes) == 300 and sum(sizes) == 5000 and len({(r.term, r.block) for r in rows}) == len(rows)
