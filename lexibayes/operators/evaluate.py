@@ -8,7 +8,7 @@ joined on the class; nothing is paired row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -66,16 +66,14 @@ def _ratio(num, den):
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
+def _ratios(tp: Column, fp: Column, fn: Column) -> dict[str, Column]:
+    return {"precision": _ratio(tp, tp + fp), "recall": _ratio(tp, tp + fn), "f1": _ratio(2 * tp, 2 * tp + fp + fn)}
+
+
 def class_metrics(confusion: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Precision, recall and F1 per class as fractions; null where a denominator is 0; F1 is 0 when tp is 0."""
-    by = list(by or [])
-    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
-    return confusion.select(
-        *by, "label",
-        _ratio(tp, tp + fp).alias("precision"),
-        _ratio(tp, tp + fn).alias("recall"),
-        _ratio(2 * tp, 2 * tp + fp + fn).alias("f1"),
-    )
+    ratios = _ratios(F.col("tp"), F.col("fp"), F.col("fn"))
+    return confusion.select(*(by or []), "label", *[ratio.alias(name) for name, ratio in ratios.items()])
 
 
 def macro_f1(metrics: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -88,13 +86,8 @@ def micro_metrics(confusion: DataFrame, by: list[str] | None = None) -> DataFram
     """Precision, recall and F1 of pooled counts."""
     by = list(by or [])
     pooled = confusion.groupBy(*by).agg(F.sum("tp").alias("TP"), F.sum("fp").alias("FP"), F.sum("fn").alias("FN"))
-    tp, fp, fn = F.col("TP"), F.col("FP"), F.col("FN")
-    return pooled.select(
-        *by,
-        _ratio(tp, tp + fp).alias("precision"),
-        _ratio(tp, tp + fn).alias("recall"),
-        _ratio(2 * tp, 2 * tp + fp + fn).alias("f1"),
-    )
+    ratios = _ratios(F.col("TP"), F.col("FP"), F.col("FN"))
+    return pooled.select(*by, *[ratio.alias(name) for name, ratio in ratios.items()])
 
 
 def accuracy_counts(labelled: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -113,9 +106,8 @@ def judge(labelled: DataFrame, by: list[str] | None = None, classes: str = "pred
     """Per class: tp, fp, fn, tn, precision, recall, f1, and the group's macro F1 on every row."""
     by = list(by or [])
     confusion = class_confusion(labelled, classes=classes, by=by)
-    metrics = class_metrics(confusion, by=by)
-    group = Window.partitionBy(*by)
-    return confusion.join(metrics, by + ["label"]).withColumn("macro_f1", F.avg("f1").over(group))
+    judged = confusion.withColumns(_ratios(F.col("tp"), F.col("fp"), F.col("fn")))
+    return judged.withColumn("macro_f1", F.avg("f1").over(Window.partitionBy(*by)))
 
 
 def summary(labelled: DataFrame, by: list[str] | None = None) -> DataFrame:
