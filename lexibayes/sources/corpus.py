@@ -106,8 +106,10 @@ def corpus_scan(files: DataFrame, root: str = "topics", keep_hidden: bool = Fals
     keyed = doc_keys(rows)
     if not keep_hidden:
         keyed = keyed.where(~is_hidden("doc_name"))
-    current = latest_versions(keyed, ["doc_id"], ["label", "doc_name", "n_bytes"])
-    return current.select(*DOC_COLUMNS)
+    current = latest_versions(keyed, ["doc_id"], ["n_bytes"])
+    # Taken from the key, so that queries on labels and names alone read no contents.
+    label, name = F.substring_index("doc_id", "/", 1), F.substring_index("doc_id", "/", -1)
+    return current.withColumns({"label": label, "doc_name": name}).select(*DOC_COLUMNS)
 
 
 def corpus_union(*corpora: tuple[str, DataFrame]) -> DataFrame:
