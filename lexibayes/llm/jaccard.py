@@ -154,18 +154,18 @@ def likely_links(entries: DataFrame) -> DataFrame:
     """Pairs of documents to compare: a, b (columns doc_id, n_shingles, singles, pairs).
 
     Rare shingles occur in few documents, whose pairs are counted: similar sets share at least
-    4/9 (m + n) - 4/5 max(m, n) + 1 of them within their prefixes, unless the prefix runs into frequent
-    shingles. Documents sharing a pair of frequent shingles are all tied to the first of them.
+    4/9 (m + n) - ceil(4/5 max(m, n)) + 1 of them within their prefixes, unless the prefix runs into
+    frequent shingles. Documents sharing a pair of frequent shingles are all tied to the first of them.
     """
-    rare = entries.select(F.explode("singles").alias("entry"), F.struct(
-        "doc_id", "n_shingles", (F.size("pairs") > 0).alias("open")).alias("d"))
-    rare = rare.groupBy("entry").agg(F.collect_list("d").alias("ds")).where(F.size("ds") > 1)
+    # Plain columns are dealt by entry before they are gathered, as partial lists of one item take more disk.
+    rare = entries.select(F.explode("singles").alias("entry"), "doc_id", "n_shingles", (F.size("pairs") > 0).alias("open")).repartition("entry")
+    rare = rare.groupBy("entry").agg(F.collect_list(F.struct("doc_id", "n_shingles", "open")).alias("ds")).where(F.size("ds") > 1)
     pairs = (rare.select("ds", F.explode("ds").alias("x"))
              .select("x", F.explode(F.filter("ds", lambda y: (y["doc_id"] > F.col("x.doc_id"))
                                              & (5 * F.least(y["n_shingles"], F.col("x.n_shingles"))
                                                 >= 4 * F.greatest(y["n_shingles"], F.col("x.n_shingles"))))).alias("y")))
     least = (4 * (F.col("x.n_shingles") + F.col("y.n_shingles")) / 9
-             - 4 * F.greatest("x.n_shingles", "y.n_shingles") / 5 + 1)
+             - F.ceil(4 * F.greatest("x.n_shingles", "y.n_shingles") / 5) + 1)
     pairs = (pairs.groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
              .agg(F.count("*").alias("shared"), F.first(least).alias("least"), F.first(F.col("x.open") | F.col("y.open")).alias("open"))
              .where("open OR shared >= least - 0.001").select("a", "b"))
@@ -226,16 +226,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         F.col("id").alias("doc_id"), "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
     texts = docs.dropDuplicates(["doc_id"]).join(members, "doc_id")
 
-    def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.drop(columns="text").assign(shingles=[shingle_set(t).tobytes() for t in batch["text"]])
-
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        found = compare_sets(group["doc_id"].to_numpy(), [np.frombuffer(b, dtype=np.uint64) for b in group["shingles"]])
+        found = compare_sets(group["doc_id"].to_numpy(), [shingle_set(t) for t in group["text"]])
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    links = (texts.mapInPandas(shingles, "doc_id long, component long, i int, j int, shingles binary")
-             .groupBy("component", "i", "j").applyInPandas(compare, "a long, b long"))
+    # Texts travel rather than their shingles, which are larger and do not compress.
+    links = texts.groupBy("component", "i", "j").applyInPandas(compare, "a long, b long")
     groups = connected_groups(links)
     found = first.join(groups, F.col("first") == F.col("id"), "left").select(
         *digest, F.coalesce("component", "first").alias("component_id"))

@@ -158,9 +158,7 @@ def near_copies(rng, n, edits):
     return texts
 
 
-def test_similarity_join_against_brute_force(spark):
-    rng = np.random.default_rng(1)
-    texts = near_copies(rng, 150, 6) + near_copies(rng, 20, 3) + ["a b c", "A b  c", "", None, " ", "one", "a b c d e f g h", "a b c d e f g h i"]
+def assert_groups_match_brute_force(spark, texts):
     sets = [frozenset(jaccard.shingle_set(t).tolist()) for t in texts]
     root = list(range(len(texts)))
     for i in range(len(texts)):
@@ -172,6 +170,22 @@ def test_similarity_join_against_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), root[i]) for i in range(len(texts))}
 
 
+def test_similarity_join_against_brute_force(spark):
+    rng = np.random.default_rng(1)
+    texts = near_copies(rng, 150, 6) + near_copies(rng, 20, 3) + ["a b c", "A b  c", "", None, " ", "one", "a b c d e f g h", "a b c d e f g h i"]
+    assert_groups_match_brute_force(spark, texts)
+
+
+def test_similarity_join_of_short_near_copies(spark):
+    # Made-up pairs of 5 to 30 shingles: one more word, another last word, another first word.
+    texts = []
+    for n in range(5, 31):
+        for kind in range(12):
+            words = [f"w{n}_{kind}_{i}" for i in range(n + 4)]
+            texts += [" ".join(words), " ".join([words + ["new"], words[:-1] + ["new"], ["new"] + words[1:]][kind % 3])]
+    assert_groups_match_brute_force(spark, texts)
+
+
 def test_similarity_join_on_odd_rows(spark):
     rows = jaccard.similar_groups(odd_rows(spark)).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in rows) == [(0, 0), (1, 1), (2, 2), (3, 3), (3, 3), (4, 4)]
