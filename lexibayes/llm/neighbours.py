@@ -20,6 +20,7 @@ VERIFIED = 0.1  # windows stop widening at this share of a block, plus ten times
 RADII = 0.3 * 1.1 ** np.arange(27)  # half widths, in standard deviations of a projection
 BLOCK_VECTORS = 8192  # at most 65,535, as ranks take 16 bits
 BLOCK_QUERIES = 1024
+LONG = 0.95  # vectors clearly longer than this share of a block are verified for every query
 
 
 def usable(vector: str) -> Column:
@@ -29,15 +30,19 @@ def usable(vector: str) -> Column:
 
 
 def search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int,
-                 largest_norm: float, seed: int = 5) -> list[tuple[int, int, float]]:
+                 seed: int = 5) -> list[tuple[int, int, float]]:
     """The k best (query, vector, inner product) of one block for each query.
 
     An extra coordinate gives all vectors the same length, so that the largest inner product is the
-    smallest distance.
+    smallest distance. The few longest vectors are left out of that, as they would push all others far
+    from every query, and are always verified.
     """
     n, dim = vectors.shape
     directions = np.random.default_rng(seed).normal(size=(dim + 1, PROJECTIONS))
-    scaled = vectors / largest_norm
+    norms = np.linalg.norm(vectors, axis=1)
+    length = np.quantile(norms, LONG)
+    long = np.flatnonzero(norms > 1.01 * length)
+    scaled = vectors / length
     extra = np.sqrt(np.maximum(0, 1 - np.einsum("ij,ij->i", scaled, scaled)))
     places = scaled @ directions[:dim] + extra[:, None] * directions[dim]
     places = np.ascontiguousarray(places.T)
@@ -63,8 +68,10 @@ def search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, quer
         while len(near) < wanted and step < len(RADII) - 1:
             step += 1
             near = near_within(step)
-        if len(near) <= k:
+        if len(near) < wanted:  # the widest windows hold too few, as when vectors differ much in length
             near = np.arange(n)
+        elif len(long):
+            near = np.union1d(near, long)
         near = near[ids[near] != query_ids[q]]
         scores = (vectors[near] * query).sum(axis=1)
         best = np.lexsort((ids[near], -scores))[:k]
@@ -83,8 +90,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), is_query.alias("is_query"))
     rows = rows.where(usable("embedding") & F.col("vec_id").isNotNull())
     rows = cut_lineage(rows.withColumn("dim", F.size("embedding")), spread=False)
-    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x))
-    n, n_queries, largest = rows.agg(F.count("*"), F.count(F.when(F.col("is_query"), 1)), F.max(norm)).first()
+    n, n_queries = rows.agg(F.count("*"), F.count(F.when(F.col("is_query"), 1))).first()
     blocks, groups = -(-n // BLOCK_VECTORS) or 1, -(-n_queries // BLOCK_QUERIES) or 1
     part = lambda many, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(many)).cast("int")
     every = lambda many: F.explode(F.sequence(F.lit(0), F.lit(many - 1)))
@@ -95,7 +101,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
         found = []
         if len(block) and len(queries):
             found = search_block(np.stack(block["embedding"]), block["vec_id"].to_numpy(),
-                                 np.stack(queries["embedding"]), queries["vec_id"].to_numpy(), k, largest)
+                                 np.stack(queries["embedding"]), queries["vec_id"].to_numpy(), k)
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
     keys = ["dim", "block", "group"]

@@ -64,6 +64,20 @@ def test_nearest_vectors_recall(spark, medium):
     assert hits >= 0.9 * 20 * len(found)
 
 
+def test_nearest_vectors_recall_with_unequal_lengths(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(8000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[7] *= 3
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    hits = []
+    for query, found in neighbours.nearest_vectors(rows, F.col("vec_id") % 100 == 0).groupBy("query_id").agg(F.collect_set("vec_id")).collect():
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits.append(len(set(np.argsort(-scores)[:20].tolist()) & set(found)))
+    assert len(hits) == 80 and np.mean(hits) >= 0.9 * 20 and min(hits) >= 0.5 * 20
+
+
 def test_nearest_vectors_of_odd_rows(spark):
     rows = [(0, [1.0, 0.0]), (1, [2.0, 1.0]), (2, [2.0, 1.0]), (3, None), (4, [0.0, 0.0]), (5, [float("nan"), 1.0]),
             (6, [1.0, None]), (7, []), (20, [-1.0, 0.5])]
