@@ -25,6 +25,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("script style noscript template title textarea svg head iframe object canvas".split())
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # Opening one of these ends an open element of the same group, as browsers do.
 CLOSES = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
           "th": ("td", "th"), "option": ("option",)}
@@ -49,7 +50,17 @@ def read_blocks(page: str | None) -> list[Block]:
     stack: list[tuple[str, tuple[str, ...]]] = []
     current, hidden, links = Block(()), 0, 0
 
+    def leave_head() -> None:
+        """End a head that is still open, as browsers do at the first text or tag that cannot stand in it."""
+        nonlocal current, hidden
+        if stack and stack[-1][0] == "head":
+            stack.pop()
+            hidden -= 1
+            current = close()
+
     def say(text: str) -> None:
+        if hidden and text.strip():
+            leave_head()
         if text and not hidden:
             current.parts.append(text)
             if links:
@@ -79,6 +90,8 @@ def read_blocks(page: str | None) -> list[Block]:
                     if name == tag:
                         break
         elif tag not in VOID:
+            if tag not in IN_HEAD:
+                leave_head()
             while stack and stack[-1][0] in CLOSES.get(tag, ()):
                 stack.pop()
             names = " ".join(a or b or c for a, b, c in NAMES.findall(match["attrs"])).lower()

@@ -48,6 +48,15 @@ def test_main_text_of_pages(spark, small):
     assert right >= 0.97 * total
 
 
+def test_head_without_end_tag():
+    # Made-up pages.
+    head = "<html><head><meta charset=utf-8><title>T</title><noscript><div>no</div></noscript><style>p {}</style>\n"
+    for rest in ("<body><p>One<p>Two", "<p>One<p>Two</p></body></html>", "<b>One</b><p>Two", "One<p>Two", "</head><body>One<p>Two"):
+        assert [b.text for b in extraction.read_blocks(head + rest)] == ["One", "Two"]
+        assert all("head" not in b.path for b in extraction.read_blocks(head + rest))
+    assert [b.text for b in extraction.read_blocks("<head><title>T</title>One")] == ["One"]
+
+
 def test_nearest_vectors_recall(spark, medium):
     rows = {r.vec_id: np.array(r.embedding, dtype=float) for r in spark.read.parquet(f"{medium}/embeddings.parquet").collect()}
     ids, vectors = np.array(list(rows)), np.stack(list(rows.values()))
