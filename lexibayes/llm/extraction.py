@@ -110,6 +110,13 @@ def hashed(word: str, dim: int) -> tuple[int, float]:
     return code % dim, 1.0 if code & 0x10000 else -1.0
 
 
+@lru_cache(maxsize=200_000)
+def word_place(word: str) -> int:
+    """Where a word counts: its hashed place, or WORD_DIM further on if its sign is negative."""
+    place, sign = hashed(word, WORD_DIM)
+    return place if sign > 0 else place + WORD_DIM
+
+
 @lru_cache(maxsize=20_000)
 def path_vector(path: tuple[str, ...]) -> np.ndarray:
     """Sum of the hashed names on the path; the innermost count most."""
@@ -124,11 +131,10 @@ def path_vector(path: tuple[str, ...]) -> np.ndarray:
 def block_vectors(blocks: list[Block]) -> np.ndarray:
     out = np.zeros((len(blocks), INPUTS))
     for row, block in zip(out, blocks):
-        words, size = block.text.split(" "), len(block.text)
+        words, size = block.text.lower().split(" "), len(block.text)
         row[:PATH_DIM] = path_vector(block.path)
-        for word in words[:1] + words[-1:] + words[:: max(1, len(words) // 16)]:
-            place, sign = hashed(word.lower(), WORD_DIM)
-            row[PATH_DIM + place] += 0.1 * sign
+        counts = np.bincount(list(map(word_place, words)), minlength=2 * WORD_DIM)
+        row[PATH_DIM:PATH_DIM + WORD_DIM] = (counts[:WORD_DIM] - counts[WORD_DIM:]) / max(10, 2.5 * len(words) ** 0.5)
         row[PATH_DIM + WORD_DIM:] = (np.log1p(len(words)) / 4, block.linked / max(size, 1), block.text[-1] in ".!?:\"'",
                                      block.text[0].isupper(), 1)
     return out

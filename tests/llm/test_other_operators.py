@@ -57,6 +57,14 @@ def test_head_without_end_tag():
     assert [b.text for b in extraction.read_blocks("<head><title>T</title>One")] == ["One"]
 
 
+def test_every_word_of_a_block_counts():
+    words = [f"word{i}" for i in range(100)]
+    texts = [" ".join(words)] + [" ".join(words[:i] + words[i + 1:] + ["word0"]) for i in range(1, 99)]
+    vectors = extraction.block_vectors([extraction.Block(("p",), text) for text in texts])
+    changed = [extraction.hashed(w, extraction.WORD_DIM) != extraction.hashed("word0", extraction.WORD_DIM) for w in words[1:99]]
+    assert (vectors[1:] != vectors[0]).any(axis=1).tolist() == changed
+
+
 def test_nearest_vectors_recall(spark, medium):
     rows = {r.vec_id: np.array(r.embedding, dtype=float) for r in spark.read.parquet(f"{medium}/embeddings.parquet").collect()}
     ids, vectors = np.array(list(rows)), np.stack(list(rows.values()))
