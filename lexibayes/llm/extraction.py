@@ -266,7 +266,7 @@ MARK = "⁣"  # an invisible character that marks main text in practice pages an
 def fit_labeller(pages: DataFrame, sample: int = 200, practice: int = 3000, rounds: int = 700, seed: int = 2) -> BlockLabeller:
     """Train on practice pages whose layout is drawn at random and whose words come from up to `sample` pages."""
     rows = pages.select("html").where("html IS NOT NULL").orderBy(F.xxhash64("html")).limit(sample).collect()
-    words = [w for r in rows for b in read_blocks(r["html"][:20_000]) for w in b.text.split(" ")] or ["text"]
+    words = [w for r in rows for b in read_blocks(r["html"]) for w in b.text.split(" ")] or ["text"]
     rng = np.random.default_rng(seed)
     examples = []
     for _ in range(practice):

@@ -65,6 +65,14 @@ def test_every_word_of_a_block_counts():
     assert (vectors[1:] != vectors[0]).any(axis=1).tolist() == changed
 
 
+def test_practice_words_come_from_whole_pages(spark):
+    # Made-up pages that differ only near their end.
+    start = "<p>" + "same words " * 3000
+    first, second = (extraction.fit_labeller(spark.createDataFrame([(start + end,)], "html string"), practice=60, rounds=2)
+                     for end in ("one " * 3000, "two " * 3000))
+    assert any((a != b).any() for a, b in zip(first.weights, second.weights))
+
+
 def test_nearest_vectors_recall(spark, medium):
     rows = {r.vec_id: np.array(r.embedding, dtype=float) for r in spark.read.parquet(f"{medium}/embeddings.parquet").collect()}
     ids, vectors = np.array(list(rows)), np.stack(list(rows.values()))
