@@ -11,10 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexibayes.llm import extraction, jaccard, language, mixing, neighbours, packing, quality_model, quality_rules, sharding
+from lexibayes.llm import (extraction, filter_audit, jaccard, language, mixing, negatives, neighbours, packing, quality_model,
+                           quality_rules, sharding, subwords)
 from lexibayes.llm.rows import held_out
 
 TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 SHARDS = 16
 GOOD = 0.3  # scores from here on count as good quality
 
@@ -23,8 +25,8 @@ def documents(spark: SparkSession, data: str) -> DataFrame:
     return spark.read.parquet(f"{data}/documents.parquet")
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def pack_documents(spark: SparkSession, data: str) -> DataFrame:
@@ -90,3 +92,31 @@ def extract_pages(spark: SparkSession, data: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, data: str) -> DataFrame:
     """Every document's number of shingles and the group of near copies that it belongs to."""
     return jaccard.similar_groups(documents(spark, data))
+
+
+def mine_hard_negatives(spark: SparkSession, data: str) -> DataFrame:
+    """For every hundredth vector and its five best positives, the ten hardest negatives.
+
+    In every seventh row the label is moved on by one of ten first, so that labels and vectors disagree
+    there as they do in hand-labelled data.
+    """
+    vectors = spark.read.parquet(f"{data}/embeddings.parquet")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def encode_and_decode(spark: SparkSession, data: str) -> DataFrame:
+    """Every document's piece ids, and the text that they decode to, as digests."""
+    with open(tokenizer_file(PIECE_MODEL), "rb") as file:
+        model = subwords.PieceModel(file.read())
+    encoded = subwords.encode_documents(documents(spark, data).select("doc_id", "text"), model)
+    rows = subwords.decode_documents(encoded.drop("text"), model)
+    return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+                       F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def audit_filters(spark: SparkSession, data: str) -> DataFrame:
+    """What each of five text filters removes per language, in every order of the filters."""
+    labels = spark.read.parquet(f"{data}/labels.parquet")
+    return filter_audit.audit_orders(filter_audit.failing_filters(documents(spark, data)), labels)
