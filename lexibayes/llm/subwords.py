@@ -13,7 +13,7 @@ import heapq
 import re
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"  # stands for a space inside pieces
 NONE, GONE = -1, -2
 LONG = 512  # symbols of a word from which pairs are merged one by one, as a round would serve that word alone
-KEPT_WORDS = 150_000  # words whose ids a task remembers
+CUT = 32  # characters of a word from which it is cut where it can be
+KEPT_WORDS = 300_000  # words whose ids a task remembers
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -140,10 +141,13 @@ class PieceModel:
         codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.int64)
         if not len(codes):
             return [b""] * len(words)
-        ends = np.cumsum([len(w) for w in words])
-        first = np.ones(len(codes), dtype=bool)
-        first[1:] = ~np.isin((codes[:-1] << 32) | codes[1:], self.beside)
-        first[ends[:-1]] = True
+        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        ends = np.cumsum(sizes)
+        first = np.zeros(len(codes), dtype=bool)
+        first[0] = first[ends[:-1]] = True
+        # Long words, as in languages without spaces, are cut between characters that no piece holds side by side.
+        within = np.flatnonzero(np.repeat(sizes > CUT, sizes) & ~first)
+        first[within] = ~np.isin((codes[within - 1] << 32) | codes[within], self.beside)
         symbols = self.merge_rounds(self.char_symbols[codes], first)
         # Characters outside the vocabulary are written as the ids of their bytes.
         foreign = (symbols == NONE) | (symbols >= self.n_pieces)
@@ -162,16 +166,17 @@ class PieceModel:
         if len(known) > KEPT_WORDS:
             known.clear()
         split = [self.word.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        new = list({w for words in split for w in words if w not in known})
+        new = list(set(chain.from_iterable(split)).difference(known))
         known.update(zip(new, self.encode_words(new)))
         end = np.int32(self.end).tobytes()
         return [np.frombuffer(b"".join([*map(known.__getitem__, words), end]), dtype=np.int32) for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids. Bytes that are not valid UTF-8 give U+FFFD each; control ids give nothing."""
-        parts = map(self.spelled.__getitem__, ids.tolist())
+        parts = list(map(self.spelled.__getitem__, ids.tolist()))
         # No character crosses a control id, whose part is empty.
-        text = "".join(b"".join(run).decode("utf-8", "each_byte") for _, run in groupby(parts, bool))
+        runs = [parts] if all(parts[:-1]) else [run for _, group in groupby(parts, bool) if any(run := list(group))]
+        text = "".join(b"".join(run).decode("utf-8", "each_byte") for run in runs)
         return text[1:] if text.startswith(" ") and self.starts_with_space(ids) else text
 
     def starts_with_space(self, ids: np.ndarray) -> bool:
@@ -191,13 +196,13 @@ def encode_documents(docs: DataFrame, model: PieceModel, some: int = 500) -> Dat
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known: dict[str, bytes] = {}
         for texts in batches:
-            ids = [row for at in range(0, len(texts), some) for row in shared.value.encode(list(texts[at:at + some]), known)]
-            yield pd.Series(ids, dtype=object)
+            for at in range(0, len(texts), some):
+                yield pd.Series(shared.value.encode(list(texts[at:at + some]), known), dtype=object)
 
     return docs.drop("ids").withColumn("ids", encode("text"))
 
 
-def decode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
+def decode_documents(docs: DataFrame, model: PieceModel, some: int = 500) -> DataFrame:
     """Add `decoded`, the text of each row's `ids`; null ids give an empty text.
 
     Other columns and repeated rows are kept; a column named `decoded` is replaced.
@@ -207,6 +212,7 @@ def decode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for rows in batches:
-            yield pd.Series(["" if ids is None else shared.value.decode(ids) for ids in rows], dtype=object)
+            for at in range(0, len(rows), some):
+                yield pd.Series(["" if ids is None else shared.value.decode(ids) for ids in rows[at:at + some]], dtype=object)
 
     return docs.drop("decoded").withColumn("decoded", decode("ids"))
