@@ -20,7 +20,12 @@ and w(c,t) = ln p(t|c) - u_c, stored for seen pairs only,
 
     score(d, c) = ln(N_c / N) + len(d) * u_c + sum over distinct terms t of d of tf(d,t) * w(c,t)
 
-so the sum is an equi-join on term. Only scores of every class need documents x classes rows.
+so the sum is an equi-join on term. Only scores of every class need documents x classes rows: a class that
+shares no term with a document scores ln(N_c / N) + len(d) * u_c, a line in the document's length, and the upper
+envelope of these lines tells which of them is best for every length (see `envelope`).
+
+What is added up is rounded to multiples of 2^-36 first. Such sums do not depend on the order of rows, so classes
+with equal scores tie exactly, and scores that differ by less than 1e-9 count as equal.
 """
 
 from __future__ import annotations
@@ -47,7 +52,7 @@ class NaiveBayesModel:
     classes: DataFrame
     weights: DataFrame
     smoothing: str
-    prior_decides: bool = False  # among classes that share no term with a document (see predict)
+    lines_decide: bool = False  # no shared term lowers a score (see predict)
 
     def likelihoods(self) -> DataFrame:
         """(label, term, prob) for seen pairs."""
@@ -81,6 +86,53 @@ def small_side(table: DataFrame, max_rows: int = MAX_BROADCAST_CLASSES) -> DataF
     return F.broadcast(table) if table.count() <= max_rows else table
 
 
+def steady(part: Column) -> Column:
+    """A part of a score, rounded so that sums of parts are exact whatever their order."""
+    return F.rint(part * 2.0**36) / 2.0**36
+
+
+def rank_value(score: Column | str) -> Column:
+    """What scores are ranked by: the score in whole billionths."""
+    return F.rint((F.col(score) if isinstance(score, str) else score) * 1e9)
+
+
+def envelope(classes: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """The best class, among those that share no term with a document, for every document length.
+
+    Returns the `by` columns and `lines`, an array of (start, log_prior, unseen_log, label) in ascending
+    order of start: from that length on, the class is best. Classes with equal lines count as the one
+    with the smallest label. The first line, from length 0, is that of the largest prior.
+
+    Classes are taken in ascending order of slope. A new one overtakes all lines that start where it is
+    already higher, and starts where it crosses the last one left.
+    """
+    by = list(by or [])
+    unique = classes.groupBy(*by, "unseen_log", "log_prior").agg(F.min("label").alias("label"))
+    gathered = unique.groupBy(*by).agg(
+        F.sort_array(F.collect_list(F.struct("unseen_log", "log_prior", "label"))).alias("sorted"),
+        F.min(F.struct((-F.col("log_prior")).alias("neg"), "label", "unseen_log")).alias("top"))
+    line = lambda start, of, prior: F.struct(start.alias("start"), prior.alias("log_prior"), of["unseen_log"].alias("unseen_log"),
+                                             of["label"].alias("label"))
+    value = lambda of, n: of["log_prior"] + n * of["unseen_log"]
+
+    def add(lines: Column, new: Column) -> Column:
+        left = F.filter(lines, lambda old: value(old, old["start"]) > value(new, old["start"]))
+        last = F.try_element_at(left, F.lit(-1))
+        crossing = F.coalesce((last["log_prior"] - new["log_prior"]) / (new["unseen_log"] - last["unseen_log"]), F.lit(1.0))
+        return F.concat(left, F.array(line(crossing, new, new["log_prior"])))
+
+    empty = F.expr("CAST(array() AS array<struct<start:double,log_prior:double,unseen_log:double,label:string>>)")
+    first = F.array(line(F.lit(0.0), F.col("top"), -F.col("top.neg")))
+    return gathered.select(*by, F.concat(first, F.aggregate("sorted", empty, add)).alias("lines"))
+
+
+def best_unshared(lines: Column, n_terms: Column) -> Column:
+    """Labels that can be best for a document of `n_terms` terms among classes that share none: one, or
+    two where their lines cross."""
+    reached = F.filter(lines, lambda line: line["start"] <= n_terms + 1e-6)
+    return F.transform(F.slice(F.reverse(reached), 1, 2), lambda line: line["label"])
+
+
 def _with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row, as scalar subqueries."""
     return df.select("*", *[_scalar(totals.select(c)).alias(c) for c in totals.columns])
@@ -105,9 +157,10 @@ def train_from_counts(class_counts: DataFrame, counts: DataFrame, smoothing: str
                       zero_counts: bool = False) -> NaiveBayesModel:
     """Build the model from class document counts (label, n_docs) and class-term counts (label, term, n).
 
-    A class with documents but no terms gets D_c = L_c = 0 and is still scored. Training
-    on a set with no terms fails. Say `zero_counts` when n may be 0, as in counts that
-    were not taken from documents.
+    A class with documents but no terms gets D_c = L_c = 0 and is still scored. One with 0
+    documents, as imported counts may have, has a prior of 0 and is left out; its terms still
+    count in the totals. Training on a set with no terms fails. Say `zero_counts` when n may be
+    0, as in counts that were not taken from documents.
 
     With `materialize` (the default) the counts are computed once and stored in the
     checkpoint folder, as fitting a model does: every later use (totals, weights,
@@ -136,7 +189,7 @@ def train_from_counts(class_counts: DataFrame, counts: DataFrame, smoothing: str
     else:
         denom = (n_tokens + F.col("_vocab")).cast("double")
         unseen = -F.ln(denom)
-    classes = classes.select(
+    classes = classes.where("n_docs > 0").select(
         "label",
         F.col("n_docs").cast("bigint").alias("n_docs"),
         n_terms.alias("n_terms"),
@@ -152,7 +205,7 @@ def train_from_counts(class_counts: DataFrame, counts: DataFrame, smoothing: str
     weights = counts.join(classes.select("label", "denom", "unseen_log"), "label").select(
         "label", "term", "n", log_prob.alias("log_prob"), (log_prob - F.col("unseen_log")).alias("weight"))
     return NaiveBayesModel(classes=classes, weights=weights, smoothing=smoothing,
-                           prior_decides=smoothing == "compat" and total_terms is None and not zero_counts)
+                           lines_decide=smoothing == "laplace" or total_terms is None and not zero_counts)
 
 
 def train(train_docs: DataFrame, smoothing: str = "compat", total_terms: int | None = None,
@@ -174,6 +227,29 @@ def term_likelihoods(class_counts: DataFrame, counts: DataFrame, smoothing: str
         "label", F.lit(None).cast("string").alias("term"), F.exp("unseen_log").alias("prob")))
 
 
+def class_term_weights(class_counts: DataFrame, counts: DataFrame) -> DataFrame:
+    """How strongly each term speaks for a class: label, term, compat_weight, laplace_weight.
+
+    A weight is ln p(term | label) minus its mean over all other classes; it is null if there is no other.
+    Over all classes the logs add up to those of an unseen term plus what the classes that have seen the
+    term have on top, so no row is made for classes that have not.
+    """
+    counts = cut_lineage(counts, spread=False)
+    class_counts = cut_lineage(class_counts, 1)
+    rows = counts
+    for smoothing in SMOOTHINGS:
+        classes = train_from_counts(class_counts, counts, smoothing, materialize=False).classes
+        others = classes.agg((F.count("*") - 1).alias(f"{smoothing}_others"), F.sum("unseen_log").alias(f"{smoothing}_unseen"))
+        table = _with_totals(classes.select("label", F.col("denom").alias(f"{smoothing}_denom"), F.col("unseen_log").alias(f"{smoothing}_log")), others)
+        rows = rows.join(small_side(table), "label")
+    weights = []
+    for smoothing in SMOOTHINGS:
+        log = F.ln((F.col("n") + 1) / F.col(f"{smoothing}_denom"))
+        every = F.sum(log - F.col(f"{smoothing}_log")).over(Window.partitionBy("term")) + F.col(f"{smoothing}_unseen")
+        weights.append((log - F.try_divide(every - log, F.col(f"{smoothing}_others").cast("double"))).alias(f"{smoothing}_weight"))
+    return rows.select("label", "term", *weights)
+
+
 def doc_class_scores(docs: DataFrame, model: NaiveBayesModel, keys: list[str] | None = None) -> DataFrame:
     """Score every document against every class: (keys..., label, score).
 
@@ -189,7 +265,7 @@ def doc_class_scores(docs: DataFrame, model: NaiveBayesModel, keys: list[str] |
     dense = (
         sized.select(*keys, "n_terms", class_idx.alias("class_idx"))
         .join(classes.select("class_idx", "label", "log_prior", "unseen_log"), "class_idx")
-        .select(*keys, "label", (F.col("log_prior") + F.col("n_terms") * F.col("unseen_log")).alias("part"))
+        .select(*keys, "label", steady(F.col("log_prior") + F.col("n_terms") * F.col("unseen_log")).alias("part"))
     )
     return dense.unionByName(_shared_terms(docs, model, keys)).groupBy(*keys, "label").agg(F.sum("part").alias("score"))
 
@@ -197,36 +273,32 @@ def doc_class_scores(docs: DataFrame, model: NaiveBayesModel, keys: list[str] |
 def _shared_terms(docs: DataFrame, model: NaiveBayesModel, keys: list[str]) -> DataFrame:
     """What each term of a document adds to the score of each class that has seen it: (keys..., label, part)."""
     return (doc_term_counts_from_arrays(docs, keys).join(model.weights.select("term", "label", "weight"), "term")
-            .select(*keys, "label", (F.col("tf") * F.col("weight")).alias("part")))
+            .select(*keys, "label", steady(F.col("tf") * F.col("weight")).alias("part")))
 
 
 def predict(docs: DataFrame, model: NaiveBayesModel, keys: list[str] | None = None) -> DataFrame:
     """The highest-scoring class of every document: (keys..., predicted, score); ties go to the smallest label.
 
-    If every class treats unseen terms alike and no seen term lowers a score (`prior_decides`), a
-    class that shares no term with a document can win only by the largest prior. So only the classes
-    that share a term are scored, and the one with the largest prior.
+    If no shared term lowers a score (`lines_decide`), only the classes that share a term with a document
+    are scored, and the one that is best without any. Otherwise every class is.
     """
     keys = list(keys or ["doc_id"])
-    if not model.prior_decides:
+    if not model.lines_decide:
         return best_class(doc_class_scores(docs, model, keys), keys)
-    usual = F.min(F.struct((-F.col("log_prior")).alias("neg"), "label", "unseen_log")).alias("_usual")
-    start = _with_totals(docs.select(*keys, "n_terms"), model.classes.agg(usual)).where("_usual IS NOT NULL").select(
-        *keys, "_usual.label", F.lit(0.0).alias("part"), (F.col("n_terms") * F.col("_usual.unseen_log")).alias("unseen"))
-    shared = _shared_terms(docs, model, keys).withColumn("unseen", F.lit(None).cast("double"))
-    gains = (start.unionByName(shared).groupBy(*keys, "label").agg(F.sum("part").alias("part"), F.max("unseen").alias("unseen"))
-             .join(model.classes.select("label", "log_prior"), "label"))
-    best = F.min(F.struct((-F.col("part") - F.col("log_prior")).alias("neg"), "label")).alias("_b")
-    return gains.groupBy(*keys).agg(best, F.max("unseen").alias("unseen")).select(
-        *keys, F.col("_b.label").alias("predicted"), (F.col("unseen") - F.col("_b.neg")).alias("score"))
+    sized = [*keys, "n_terms"]
+    unshared = F.explode(best_unshared(F.col("lines"), F.col("n_terms"))).alias("label")
+    parts = _with_totals(docs.select(*sized), envelope(model.classes)).select(*sized, unshared).withColumn("part", F.lit(0.0)).unionByName(_shared_terms(docs, model, sized))
+    gains = parts.groupBy(*sized, "label").agg(F.sum("part").alias("part"))
+    line = steady(F.col("log_prior") + F.col("n_terms") * F.col("unseen_log"))
+    return best_class(gains.join(model.classes.select("label", "log_prior", "unseen_log"), "label").select(
+        *keys, "label", (line + F.col("part")).alias("score")), keys)
 
 
 def best_class(scores: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """The highest-scoring class per key; an exact tie goes to the smallest label in byte order."""
+    """The highest-scoring class per key; a tie goes to the smallest label in byte order."""
     keys = keys or ["doc_id"]
-    best = F.min(F.struct((-F.col("score")).alias("neg"), F.col("label"))).alias("_b")
-    return scores.groupBy(*keys).agg(best).select(
-        *keys, F.col("_b.label").alias("predicted"), (-F.col("_b.neg")).alias("score"))
+    best = F.min(F.struct((-rank_value("score")).alias("neg"), F.col("label"), F.col("score"))).alias("_b")
+    return scores.groupBy(*keys).agg(best).select(*keys, F.col("_b.label").alias("predicted"), F.col("_b.score"))
 
 
 def ranked_classes(scores: DataFrame, k: int, keys: list[str] | None = None) -> DataFrame:
@@ -236,11 +308,11 @@ def ranked_classes(scores: DataFrame, k: int, keys: list[str] | None = None) ->
     and task reach the shuffle.
     """
     keys = keys or ["doc_id"]
-    order = Window.partitionBy(*keys).orderBy(F.col("score").desc(), F.col("label"))
+    order = Window.partitionBy(*keys).orderBy(rank_value("score").desc(), F.col("label"))
     ranked = scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    whole = Window.partitionBy(*keys)
+    best = F.max(F.when(F.col("rank") == 1, F.col("score"))).over(Window.partitionBy(*keys))
     return ranked.select(*keys, F.col("rank").cast("int"), "label", "score",
-                         (F.max("score").over(whole) - F.col("score")).alias("gap"))
+                         F.greatest(best - F.col("score"), F.lit(0.0)).alias("gap"))
 
 
 def score_margin(scores: DataFrame, max_margin: float = 1.0, keys: list[str] | None = None) -> DataFrame:

@@ -293,6 +293,12 @@ def region_predict(spark: SparkSession, data: str) -> DataFrame:
     return nb.predict(test, model)
 
 
+def class_term_weights(spark: SparkSession, data: str) -> DataFrame:
+    """How strongly each training term speaks for each of its classes against the others."""
+    train, _ = _train_arrays(spark, data)
+    return nb.class_term_weights(counts.class_doc_counts(train), counts.class_term_counts_from_arrays(train))
+
+
 # ----------------------------------------------------------------------------- evaluation
 
 def truth_labels(spark: SparkSession, data: str) -> DataFrame:
@@ -543,6 +549,16 @@ def tuned_classifier(spark: SparkSession, data: str) -> DataFrame:
     return experiments.tuned_classifier(split_docs(spark, data))
 
 
+def monthly_backtest_job(spark: SparkSession, data: str) -> DataFrame:
+    """Accuracy of each month's predictions by a model trained on all earlier months."""
+    return experiments.monthly_backtest(topics(spark, data))
+
+
+def label_audit_job(spark: SparkSession, data: str) -> DataFrame:
+    """Documents whose predicted label is none of their story's, judged by a model without that story."""
+    return experiments.label_audit(topics(spark, data))
+
+
 # ----------------------------------------------------------------------------- monitoring
 
 def topic_region_overlap(spark: SparkSession, data: str) -> DataFrame:
