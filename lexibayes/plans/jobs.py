@@ -20,7 +20,7 @@ from lexibayes.operators.split import SEED, split_sizes, train_test_split
 from lexibayes.operators.terms import term_arrays
 from lexibayes.session import cut_lineage
 from lexibayes.sources import exports, packs
-from lexibayes.sources.corpus import DOC_COLUMNS, corpus_scan, doc_keys, is_hidden, latest_versions
+from lexibayes.sources.corpus import DOC_COLUMNS, corpus_scan, doc_keys, is_hidden, latest_versions, scan_tree
 
 log = logging.getLogger(__name__)
 
@@ -73,10 +73,13 @@ def pack_corpus_job(stored: DataFrame, out: str, fmt: str = "parquet", mode: str
     return packed
 
 
-def class_doc_counts_job(stored: DataFrame, export: str, mode: str = "errorifexists") -> DataFrame:
-    """Documents per class in the training split, exported as `label<TAB>n_docs` in label order."""
+def class_doc_counts_job(stored: DataFrame, export: str, mode: str = "errorifexists", rejects: str | None = None) -> DataFrame:
+    """Documents per class in the training split, exported as `label<TAB>n_docs` in label order.
+
+    A label with a tab or line break cannot be exported: the job fails, or stores such rows in `rejects`.
+    """
     result = counts.class_doc_counts(stored.where(F.col("split") == "train"))
-    exports.table_export(result, export, ["label", "n_docs"], mode=mode, order_by=["label"])
+    exports.table_export(result, export, ["label", "n_docs"], mode=mode, order_by=["label"], rejects=rejects)
     return stored.sparkSession.read.text(export).select(
         F.substring_index("value", "\t", 1).alias("label"),
         F.substring_index("value", "\t", -1).cast("bigint").alias("n_docs"))
@@ -171,6 +174,32 @@ def predict_test_job(stored: DataFrame, model_dir: str, export: str, table: str
     return named.select("doc_id", "predicted", "score")
 
 
+def classify_file_tree_job(spark: SparkSession, folder: str, out: str, root: str = "topics") -> DataFrame:
+    """Split, train and predict on a corpus kept as plain files under `folder`: doc_id, predicted, score.
+
+    `folder` is a tree `corpus/<root>/<label>/.../<file>` or its part `corpus/<root>`. Every table is stored
+    under `out`, and the predictions are exported there as text.
+    """
+    stored = split_corpus_job(scan_tree(spark, folder), f"{out}/split", root=root)
+    train_model_job(stored, f"{out}/model")
+    return predict_test_job(stored, f"{out}/model", f"{out}/result", table=f"{out}/predictions")
+
+
+def restore_model_job(spark: SparkSession, class_export: str, term_export: str, out: str,
+                      mode: str = "errorifexists") -> DataFrame:
+    """Load a count model back from its text exports: label, term, n, with term null for document counts.
+
+    Fields are separated by single tabs, so labels and terms keep their spaces. The typed table is stored as
+    `out/counts`; lines that do not parse go to `out/quarantine` with their file and line number.
+    """
+    classes, bad_classes = exports.read_typed_lines(spark, class_export, {"label": "string", "n": "count"})
+    terms, bad_terms = exports.read_typed_lines(spark, term_export, {"label": "string", "term": "string", "n": "count"})
+    rows = classes.select("label", F.lit(None).cast("string").alias("term"), "n").unionByName(terms)
+    rows.write.mode(mode).parquet(f"{out}/counts")
+    bad_classes.unionByName(bad_terms).write.mode(mode).parquet(f"{out}/quarantine")
+    return spark.read.schema(TERM_COUNTS_SCHEMA).parquet(f"{out}/counts")
+
+
 def judge_job(predictions: DataFrame) -> DataFrame:
     """Per predicted class: tp, fp, fn, tn, precision, recall, f1 and the macro F1; truth is each
     document's own label."""

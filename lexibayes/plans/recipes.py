@@ -436,6 +436,15 @@ def predict_from_exports(spark: SparkSession, data: str, run: str | None = None)
     return nb.predict(test, model)
 
 
+def restore_model_job(spark: SparkSession, data: str) -> DataFrame:
+    """Export the training counts as text and load them back, terms with spaces included."""
+    out = run_dir(spark, "restore_model")
+    stored = _stored_split(spark, data, out)
+    jobs.class_doc_counts_job(stored, f"{out}/doc_type", rejects=f"{out}/rejects/doc_type")
+    jobs.class_term_counts_job(stored, f"{out}/table", f"{out}/term_counts", rejects=f"{out}/rejects/term_counts")
+    return jobs.restore_model_job(spark, f"{out}/doc_type", f"{out}/term_counts", f"{out}/restored")
+
+
 def model_counts_merge(spark: SparkSession, data: str) -> DataFrame:
     """Add fresh training counts to the imported legacy counts in a stored table; a rerun of the
     same batch is ignored."""

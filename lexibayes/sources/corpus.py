@@ -7,8 +7,11 @@ nested; the functions here turn that scan into one row per current document.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
+from urllib.parse import quote
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,10 @@ from lexibayes.sources.store import qualified
 
 CORPUS_FILES_SCHEMA = "path string, modified_at timestamp, n_bytes bigint, content binary"
 
+# Local trees are read without checksums: a file `.<name>.crc` in a corpus belongs to the system that it came from.
+TREE_OPTIONS = {"recursiveFileLookup": "true", "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+                "fs.file.impl.disable.cache": "true"}
+
 DOC_COLUMNS = ["doc_id", "label", "doc_name", "content", "modified_at", "n_bytes"]
 
 
@@ -31,13 +38,14 @@ def scan_tree(spark: SparkSession, *folders: str) -> DataFrame:
     A folder is the whole tree, named `corpus`, or one root of it such as `corpus/topics`. Paths are
     returned as `corpus/<root>/<label>/<file>` wherever the tree lies, so every job can read them.
     Spark's binary-file source recurses into subdirectories, never splits a file and skips names
-    starting with `_` or `.`.
+    starting with `_` or `.`. It skips files of zero bytes too, which are documents here, so those come
+    from a listing of their own.
     """
     scans = []
     for folder in folders:
         full = qualified(spark, folder).rstrip("/")
         name = full.rsplit("/", 1)[-1]
-        raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+        raw = spark.read.format("binaryFile").options(**TREE_OPTIONS).load(folder)
         within = F.substr(F.col("path"), F.lit(len(full) + 1))
         scans.append(raw.select(
             F.concat(F.lit("corpus" if name == "corpus" else f"corpus/{name}"), within).alias("path"),
@@ -45,9 +53,43 @@ def scan_tree(spark: SparkSession, *folders: str) -> DataFrame:
             F.col("length").alias("n_bytes"),
             F.col("content"),
         ))
+        empty = empty_files(spark, full)
+        scans.append(empty.select(F.concat(F.lit("corpus" if name == "corpus" else f"corpus/{name}"), "path").alias("path"),
+                                  "modified_at", F.lit(0).cast("bigint").alias("n_bytes"), F.lit(b"").alias("content")))
     return reduce(DataFrame.union, scans)
 
 
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files of zero bytes under a folder: path (within the folder, with a leading `/`) and modified_at.
+
+    Names starting with `_` or `.` are skipped, of files and folders. The driver lists the upper two
+    levels of folders only; each folder below is listed by a task, through Arrow's file systems.
+    """
+    import pyarrow.fs as pafs
+
+    scheme, _, rest = folder.partition(":")
+    uri = f"{scheme}://{quote(rest if rest.startswith('//') else '//' + rest, safe='/')[2:]}" if rest else folder
+    shown = lambda path: not any(part[:1] in ("_", ".") for part in path.split("/"))
+
+    def listed(inner: str, recursive: bool) -> list[tuple[str, bool, int | None, int]]:
+        files, base = pafs.FileSystem.from_uri(uri)
+        infos = files.get_file_info(pafs.FileSelector(base + inner, recursive=recursive))
+        return [(path, i.type == pafs.FileType.Directory, i.size, i.mtime_ns) for i in infos
+                if shown(path := i.path[len(base):])]
+
+    def list_folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for inner, recursive in zip(batch["inner"], batch["recursive"]):
+                found = [(path, mtime // 1000) for path, is_dir, size, mtime in listed(inner, recursive) if not is_dir and size == 0]
+                yield pd.DataFrame(found, columns=["path", "micros"])
+
+    upper = [path for path, is_dir, _, _ in listed("", False) if is_dir]
+    lower = [path for above in upper for path, is_dir, _, _ in listed(above, False) if is_dir]
+    folders = spark.createDataFrame([("", False), *((f, False) for f in upper), *((f, True) for f in lower)], "inner string, recursive boolean")
+    found = folders.repartition(min(len(upper) + len(lower) + 1, 1000)).mapInPandas(list_folders, "path string, micros bigint")
+    return found.select("path", F.timestamp_micros("micros").alias("modified_at"))
+
+
 def scan_tree_lines(spark: SparkSession, *roots: str) -> DataFrame:
     """Read directory trees of text files as lines: (path, doc_id, label, line).
 
@@ -55,7 +97,7 @@ def scan_tree_lines(spark: SparkSession, *roots: str) -> DataFrame:
     `.`; the file of each line comes from the scan's file metadata, whose path is
     percent-encoded, so it is decoded (keeping a literal `+`).
     """
-    lines = spark.read.option("recursiveFileLookup", "true").text(list(roots))
+    lines = spark.read.options(**TREE_OPTIONS).text(list(roots))
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     keyed = doc_keys(lines.select(path.alias("path"), F.make_valid_utf8(F.col("value")).alias("line")))
     return keyed.select("path", "doc_id", "label", "line")

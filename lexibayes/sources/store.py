@@ -128,12 +128,20 @@ class BatchLog:
                 compacted = number if kind == "upto" else compacted
         return out
 
-    def compact(self, schema: str, reduce: Callable[[DataFrame], DataFrame]) -> None:
-        """Store all batches so far as one table, reduced to what readers need. Run it between micro-batches."""
-        last = max((int(c.split("-", 1)[1]) for c in _children(self.spark, self.root)), default=None)
-        if last is not None:
+    def committed(self) -> set[int]:
+        """Ids of the batches whose rows are stored completely."""
+        ids = [int(c.split("-", 1)[1]) for c in _children(self.spark, self.root) if c.startswith("batch-")]
+        return {i for i in ids if self.has(i)}
+
+    def compact(self, last: int, schema: str, reduce: Callable[[DataFrame], DataFrame]) -> None:
+        """Store the batches up to `last` as one table, reduced to what readers need.
+
+        `last` must be a batch that is stored completely, in all logs of its job. Batches after it stay as
+        they are. Nothing is written if a compacted table holds all of them already.
+        """
+        if not self._attempts(f"{self.root}/upto-{last:012d}"):
             columns = [field.split()[0] for field in schema.split(",")]
-            reduce(self.read(schema)).select(*columns).write.parquet(
+            reduce(self.read(schema, last + 1)).select(*columns).write.parquet(
                 f"{self.root}/upto-{last:012d}/attempt-{uuid.uuid4().hex}")
 
     def read(self, schema: str, before: int | None = None) -> DataFrame:

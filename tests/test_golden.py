@@ -163,7 +163,7 @@ def test_directory_scan_and_packs(spark, scratch):
             f.write(data)
     scanned = corpus.doc_keys(corpus.scan_tree(spark, f"{scratch}/tree"))
     found = {r.doc_id: bytes(r.content) for r in scanned.collect()}
-    assert found == {"A/1.txt": tree["A/1.txt"], "sub/n.txt": b"n\n", "B b/1.txt": b"a:b\rw", "C/bad.txt": b"a\xff\n"}
+    assert found == {"A/1.txt": tree["A/1.txt"], "sub/n.txt": b"n\n", "B b/1.txt": b"a:b\rw", "C/bad.txt": b"a\xff\n", "A/empty.txt": b""}
     lines = corpus.corpus_line_scan(scanned)
     assert lines.count() == 8
     by_file = corpus.scan_tree_lines(spark, f"{scratch}/tree")

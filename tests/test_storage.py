@@ -99,3 +99,31 @@ def test_oversized_counts_are_quarantined(spark):
     rows, quarantine = exports.import_counts(lines)
     assert [(r.label, r.n) for r in rows.collect()] == [("energy", 5)]
     assert sorted(r.line_no for r in quarantine.collect()) == [2, 3]
+
+
+def test_typed_lines_keep_spaces_and_set_others_aside(spark, scratch):
+    # Made-up exports: spaces in fields, wrong numbers of fields and counts that are none, in several parts of a file.
+    good = [f"New York\t{' oil' if i % 2 else 'oil'} {i}\t{i}" for i in range(2000)]
+    bad = ["", "a\tb", "a\tb\t1\t", "a\tb\t-3", "a\tb\t1.5", "a\tb\t" + "9" * 20, "a b 3", "a\tb\t"]
+    lines = [line for i, line in enumerate(good) for line in ([line, bad[i // 250]] if i % 250 == 249 else [line])]
+    for name in ("1 a.txt", "2.txt"):
+        with open(f"{scratch}/{name}", "w") as file:
+            file.write("\n".join(lines) + "\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        rows, malformed = exports.read_typed_lines(spark, scratch, {"label": "string", "term": "string", "n": "count"})
+        assert sorted((r.label, r.term, r.n) for r in rows.collect()) == sorted((*g.split("\t")[:2], int(g.split("\t")[2])) for g in good * 2)
+        found = sorted((os.path.basename(r.file_path), r.line_no, r.line) for r in malformed.collect())
+        assert found == sorted((name, n, line) for name in ("1%20a.txt", "2.txt") for n, line in enumerate(lines, 1) if line in bad)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_restored_model_equals_its_counts(spark, small):
+    split = recipes.split_docs(spark, small).where("split = 'train'")
+    docs = term_arrays(split)
+    counted = docs.select("label", F.explode("terms").alias("term")).groupBy("label", "term").agg(F.count("*").alias("n"))
+    expected = counted.where("NOT term RLIKE '[\\t\\r\\n]'").union(docs.groupBy("label").agg(F.lit(None), F.count("*")))
+    assert counted.where("term LIKE '% %'").count() > 0
+    assert rows_of_spark(recipes.restore_model_job(spark, small))[1] == rows_of_spark(expected)[1]
