@@ -21,7 +21,7 @@ from lexibayes.session import cut_lineage
 
 SHINGLE = 5
 FREQUENT = 32  # a shingle in more documents than this is frequent
-MOST_FREQUENT = 2_000_000  # frequent shingles told apart at most; beyond, only those in more documents are
+MOST_CELLS = 29  # the map of frequent shingles has at most 2^29 bits, 64 MB
 RANGE_SHINGLES = 4_000_000  # shingles counted together in one task
 BLOCK_SETS = 1024  # sets of one family compared at a time
 
@@ -44,37 +44,39 @@ def shingle_set(text: str | None) -> np.ndarray:
 
 
 def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, int]:
-    """Keys of shingles in more than FREQUENT documents, and the bits to drop from a hash to get its key.
+    """A map of shingles in more than FREQUENT documents: packed bits, and the bits to drop from a hash to get its cell.
 
-    Each task sends, for every range of hashes, its shingles as differences of sorted 32-bit numbers,
-    about two bytes each; each range is then counted by one task.
+    A cell is marked if any of its shingles is frequent, so a few rare ones count as frequent too, the more
+    of them the fuller the map. That is the same for all documents, and frequent shingles never count as rare.
+    Each task sends, for every range of hashes that occurs, its shingles as differences of sorted 32-bit
+    numbers. These are sent byte by byte, since their upper bytes are mostly zero and compress to nothing.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(5, int(np.ceil(np.log2(max(1, size / 6 / RANGE_SHINGLES)))))
+    cells = min(max(bits + 3, int(np.ceil(np.log2(max(1, size / 12))))), max(MOST_CELLS, bits + 3))
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(t) for t in batch["text"]]
             keys = np.sort(np.concatenate(sets)) >> np.uint64(32 - bits) if sets else np.zeros(0, dtype=np.uint64)
-            cuts = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(32))
-            parts = np.split((keys & np.uint64(0xFFFFFFFF)).astype(np.int64), cuts[1:])
-            yield pd.DataFrame({"part": np.arange(1 << bits), "shingles": [
-                np.diff(p, prepend=0).astype("<u4").tobytes() for p in parts]})
+            ranges, starts = np.unique(keys >> np.uint64(32), return_index=True)
+            parts = np.split((keys & np.uint64(0xFFFFFFFF)).astype(np.int64), starts[1:])
+            yield pd.DataFrame({"part": ranges.astype(np.int64), "shingles": [
+                np.diff(p, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes() for p in parts[:len(ranges)]]})
 
     def count(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        low = np.concatenate([np.cumsum(np.frombuffer(b, dtype="<u4").astype(np.int64)) for b in group["shingles"]])
-        found, n = np.unique(low, return_counts=True)
-        often = n > FREQUENT
-        return pd.DataFrame({"key": (int(key[0]) << 32) + found[often], "n": n[often]})
+        steps = (np.frombuffer(b, dtype=np.uint8).reshape(4, -1).T.copy().view("<u4")[:, 0] for b in group["shingles"])
+        found, n = np.unique(np.concatenate([np.cumsum(s, dtype=np.int64) for s in steps]), return_counts=True)
+        marks = np.zeros(1 << (cells - bits), dtype=np.uint8)
+        marks[found[n > FREQUENT] >> (32 - cells + bits)] = 1
+        return pd.DataFrame({"part": [key[0]], "marks": [np.packbits(marks).tobytes()]})
 
     counted = (docs.select("text").mapInPandas(split, "part long, shingles binary").groupBy("part")
-               .applyInPandas(count, "key long, n long"))
-    counted = cut_lineage(counted, spread=False)
-    many = counted.count()
-    if many > MOST_FREQUENT:
-        least = counted.agg(F.percentile_approx("n", 1 - MOST_FREQUENT / many, 10_000)).first()[0]
-        counted = counted.where(F.col("n") > least)
-    return np.sort(counted.select("key").toPandas()["key"].to_numpy(dtype=np.uint64)), 32 - bits
+               .applyInPandas(count, "part long, marks binary").toPandas())
+    table = np.zeros((1 << bits, 1 << (cells - bits - 3)), dtype=np.uint8)
+    for part, marks in zip(counted["part"], counted["marks"]):
+        table[part] = np.frombuffer(marks, dtype=np.uint8)
+    return table.ravel(), 64 - cells
 
 
 def index_entries(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,9 +118,9 @@ def index_documents(docs: DataFrame) -> DataFrame:
                 rows = []
                 for doc_id, text in zip(batch["doc_id"][start:start + 1000], batch["text"][start:start + 1000]):
                     s = shingle_set(text)
-                    key = s >> np.uint64(shift)
-                    at = np.minimum(np.searchsorted(known, key), max(len(known) - 1, 0))
-                    singles, pairs = index_entries(s, known[at] == key if len(known) else np.zeros(len(s), dtype=bool))
+                    cell = s >> np.uint64(shift)
+                    bit = np.uint8(128) >> (cell & np.uint64(7)).astype(np.uint8)
+                    singles, pairs = index_entries(s, known[cell >> np.uint64(3)] & bit != 0)
                     mixed = (s ^ (s >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
                     rows.append((doc_id, len(s), s.sum().astype(np.int64), np.bitwise_xor.reduce(mixed).astype(np.int64),
                                  (singles if len(s) else s).astype(np.int64), pairs.astype(np.int64)))
@@ -214,7 +216,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     digest = ["n_shingles", "sum", "xor"]
     sets = indexed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     first = cut_lineage(sets.groupBy(*digest).agg(F.min("doc_id").alias("first")), spread=False)
-    unique = sets.join(first.select(F.col("first").alias("doc_id"), *digest), ["doc_id", *digest], "left_semi").dropDuplicates(["doc_id"])
+    unique = sets.join(first.select(F.col("first").alias("doc_id"), *digest), ["doc_id", *digest], "left_semi").dropDuplicates(["doc_id", *digest])
     families = connected_groups(likely_links(unique))
     members = families.union(families.select("component", "component").distinct())
     blocks = F.greatest(F.lit(1), F.ceil(F.count("*") / BLOCK_SETS)).cast("int")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lexibayes.llm.rows import pieces, sample_per_group
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = re.compile(r"[^\W\d_]")  # also finds signs such as ² and ½, which are no letters
 BITS = 16  # n-grams are hashed into 2^16 buckets
 ORDERS = 3  # one to three characters
 
@@ -40,7 +40,7 @@ class LanguageModel:
 
     def score(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its posterior; `und` with 0 where there is nothing to judge."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(m[0].isalpha() for m in LETTER.finditer(text)):
             return UNDETERMINED, 0.0
         total = self.log_prior.copy()
         for part in pieces(text):

@@ -197,7 +197,10 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     A document that the mix takes twice gives two rows; one of which it takes a part gives that
     part. `n_chars`, where there is such a column, is counted anew. Texts without words are not taken.
     """
-    laid_out = cut_lineage(lay_out_words(docs), spread=False)
+    read, rest = ["doc_id", "source", "text"], [c for c in docs.columns if c not in ("doc_id", "source", "text")]
+    # Other columns travel in one of their own, as they may be called like those made here.
+    other = F.struct(F.lit(0), *[F.col(f"`{c}`") for c in rest]).alias("_other")
+    laid_out = cut_lineage(lay_out_words(docs.select(*read, other)), spread=False)
     spans = (taken_spans(laid_out, source_targets(laid_out)).groupBy("source", "first_word", "copy")
              .agg(F.collect_list(F.struct("from", "to")).alias("spans")).alias("t"))
 
@@ -208,6 +211,7 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     same = F.col("d.source").eqNullSafe(F.col("t.source")) & (F.col("d.first_word") == F.col("t.first_word"))
     mixed = laid_out.where("size > 0").alias("d").join(spans, same).select("d.*", "spans")
     mixed = mixed.withColumn("text", cut("text", "spans", "size"))
-    if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(*docs.columns)
+    columns = {c: F.col(c) if c in read else F.col(f"_other.`{c}`") for c in docs.columns}
+    if "n_chars" in rest:
+        columns["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return mixed.select(*[value.alias(c) for c, value in columns.items()])

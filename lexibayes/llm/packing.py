@@ -24,8 +24,8 @@ from lexibayes.session import cut_lineage
 END = 0  # id that closes every document
 GRAIN = 8  # tokens per histogram bin
 GROUP_PIECES = 8192  # pieces packed together in one task
-KEPT_WORDS = 1_000_000  # bounds of a worker's memory of ids
-KEPT_PARTS = 1_500_000
+KEPT_WORDS = 300_000  # bounds of a task's memory of ids, about 100 MB together
+KEPT_PARTS = 300_000
 
 
 class WordTokenizer:
@@ -42,6 +42,10 @@ class WordTokenizer:
         self.part = regex.compile(json.loads(config)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the remembered ids, as a worker outlives its tasks and jobs."""
         self.words: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
@@ -102,16 +106,23 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = word_tokenizer(config.value)
-        for batch in batches:
-            out = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                raw = tokenizer.encode(text or "") + END.to_bytes(4, "little")
-                for piece, at in enumerate(range(0, len(raw), 4 * capacity)):
-                    part = raw[at:at + 4 * capacity]
-                    row = (doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part))
-                    out.append((*row, np.frombuffer(part, dtype="<u4").astype(np.int32)) if keep_ids else row)
-            frame = pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"][:5 + keep_ids])
-            yield frame.astype({"doc_id": "Int64"})
+        try:
+            for batch in batches:
+                for at in range(0, len(batch), 1000):
+                    yield cut_some(tokenizer, batch["doc_id"][at:at + 1000], batch["text"][at:at + 1000])
+        finally:
+            tokenizer.forget()
+
+    def cut_some(tokenizer: WordTokenizer, doc_ids: pd.Series, texts: pd.Series) -> pd.DataFrame:
+        out = []
+        for doc_id, text in zip(doc_ids, texts):
+            raw = tokenizer.encode(text or "") + END.to_bytes(4, "little")
+            for piece, at in enumerate(range(0, len(raw), 4 * capacity)):
+                part = raw[at:at + 4 * capacity]
+                row = (doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part))
+                out.append((*row, np.frombuffer(part, dtype="<u4").astype(np.int32)) if keep_ids else row)
+        frame = pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"][:5 + keep_ids])
+        return frame.astype({"doc_id": "Int64"})
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, schema)
