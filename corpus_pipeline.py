@@ -2,7 +2,9 @@
 
 Each stage is a function of (spark, docs, data folder) that returns a DataFrame. `run` writes what a
 stage returns as Parquet in the shared folder and hands it to the next one, so a lost executor costs at
-most the stage at hand. All stages but the last return documents with their columns unchanged.
+most the stage at hand. All stages but the last return documents with their columns unchanged, whatever
+these are called. Empty tables give empty results. A null text goes at the first stage, as it has no
+language; repeated rows stay until near copies are removed.
 """
 
 from __future__ import annotations
@@ -16,19 +18,24 @@ from lexibayes.llm.rows import held_out
 from lexibayes.session import run_dir
 
 
+def judged_apart(docs: DataFrame) -> DataFrame:
+    """Documents as `text` and `row`, so that what a judge adds meets no column of the same name."""
+    return docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
     """Keep documents whose language can be told; those without a letter go."""
     model = language.fit_language_model(docs.where(~held_out()))
-    judged = language.identify_language(docs, model)
-    return judged.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    judged = language.identify_language(judged_apart(docs), model)
+    return judged.where(F.col("lang_pred") != language.UNDETERMINED).select("row.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
     """Keep documents that a classifier trained on the labelled ones finds good."""
     labels = spark.read.parquet(f"{data}/labels.parquet").select("doc_id", "quality")
     labelled = docs.select("doc_id", "text").where(~held_out()).join(labels, "doc_id")
-    scored = quality_model.score_quality(docs, quality_model.fit_quality_model(labelled))
-    return scored.where(F.col("score") >= GOOD).select(*docs.columns)
+    scored = quality_model.score_quality(judged_apart(docs), quality_model.fit_quality_model(labelled))
+    return scored.where(F.col("score") >= GOOD).select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
