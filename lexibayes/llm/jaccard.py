@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexibayes.llm.rows import releasing
 from lexibayes.session import cut_lineage
 
 SHINGLE = 5
@@ -55,6 +56,7 @@ def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, int]:
     bits = max(5, int(np.ceil(np.log2(max(1, size / 6 / RANGE_SHINGLES)))))
     cells = min(max(bits + 3, int(np.ceil(np.log2(max(1, size / 12))))), max(MOST_CELLS, bits + 3))
 
+    @releasing
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(t) for t in batch["text"]]
@@ -111,6 +113,7 @@ def index_documents(docs: DataFrame) -> DataFrame:
     keys, shift = frequent_shingles(docs)
     shared = docs.sparkSession.sparkContext.broadcast(keys)
 
+    @releasing
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = shared.value
         for batch in batches:

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexibayes.llm.rows import pieces, sample_per_group
+from lexibayes.llm.rows import pieces, releasing, sample_per_group
 
 UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")  # also finds signs such as ² and ½, which are no letters
@@ -87,6 +87,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
+    @releasing
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         fitted = shared.value
         for texts in batches:

@@ -11,7 +11,6 @@ import json
 import unicodedata
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -19,6 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexibayes.llm.rows import releasing
 from lexibayes.session import cut_lineage
 
 END = 0  # id that closes every document
@@ -42,10 +42,6 @@ class WordTokenizer:
         self.part = regex.compile(json.loads(config)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-        self.forget()
-
-    def forget(self) -> None:
-        """Drop the remembered ids, as a worker outlives its tasks and jobs."""
         self.words: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
@@ -90,12 +86,6 @@ class WordTokenizer:
         return b"".join(out)
 
 
-@lru_cache(maxsize=1)
-def word_tokenizer(config: str) -> WordTokenizer:
-    """One tokenizer for all tasks that a Python worker runs."""
-    return WordTokenizer(config)
-
-
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, keep_ids: bool = False) -> DataFrame:
     """Token pieces of every document: doc_id, piece, start, length, ids_crc32 and, if wanted, ids.
 
@@ -104,14 +94,12 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
     """
     config = docs.sparkSession.sparkContext.broadcast(open(tokenizer_file, encoding="utf-8").read())
 
+    @releasing
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = word_tokenizer(config.value)
-        try:
-            for batch in batches:
-                for at in range(0, len(batch), 1000):
-                    yield cut_some(tokenizer, batch["doc_id"][at:at + 1000], batch["text"][at:at + 1000])
-        finally:
-            tokenizer.forget()
+        tokenizer = WordTokenizer(config.value)
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                yield cut_some(tokenizer, batch["doc_id"][at:at + 1000], batch["text"][at:at + 1000])
 
     def cut_some(tokenizer: WordTokenizer, doc_ids: pd.Series, texts: pd.Series) -> pd.DataFrame:
         out = []

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexibayes.llm.rows import pieces, sample_per_group
+from lexibayes.llm.rows import pieces, releasing, sample_per_group
 
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 DIM = 64
@@ -172,6 +172,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
+    @releasing
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(shared.value.score(list(texts)), dtype="float64")

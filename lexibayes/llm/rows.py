@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +42,24 @@ def sample_per_group(df: DataFrame, group: str, key: str, size: int) -> DataFram
     return df.join(F.broadcast(picked), key, "left_semi")
 
 
+def releasing(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Let a function over a task's batches hand its memory back to the system when it ends.
+
+    Python workers outlive their tasks, and what they have freed but kept would add to the needs of the next job.
+    """
+    @wraps(work)
+    def run(batches: Iterator) -> Iterator:
+        try:
+            yield from work(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
+            if trim:
+                trim(0)
+
+    return run
+
+
 def pieces(text: str, size: int = 1 << 18) -> Iterator[str]:
     """The text in pieces of about `size` characters, cut at white space where there is any."""
     start = 0
