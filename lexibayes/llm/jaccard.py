@@ -59,12 +59,17 @@ def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, int]:
     @releasing
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingle_set(t) for t in batch["text"]]
-            keys = np.sort(np.concatenate(sets)) >> np.uint64(32 - bits) if sets else np.zeros(0, dtype=np.uint64)
-            ranges, starts = np.unique(keys >> np.uint64(32), return_index=True)
-            parts = np.split((keys & np.uint64(0xFFFFFFFF)).astype(np.int64), starts[1:])
-            yield pd.DataFrame({"part": ranges.astype(np.int64), "shingles": [
-                np.diff(p, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes() for p in parts[:len(ranges)]]})
+            keys = np.concatenate([*map(shingle_set, batch["text"]), np.zeros(0, dtype=np.uint64)])
+            keys.sort()
+            keys >>= np.uint64(32 - bits)
+            rows, at = [], 0
+            while at < len(keys):
+                part = keys[at] >> np.uint64(32)
+                end = np.searchsorted(keys, (part + np.uint64(1)) << np.uint64(32))
+                steps = np.diff(keys[at:end].astype(np.uint32), prepend=np.uint32(0))
+                rows.append((int(part), steps.view(np.uint8).reshape(-1, 4).T.tobytes()))
+                at = end
+            yield pd.DataFrame(rows, columns=["part", "shingles"])
 
     def count(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         steps = (np.frombuffer(b, dtype=np.uint8).reshape(4, -1).T.copy().view("<u4")[:, 0] for b in group["shingles"])
