@@ -24,8 +24,8 @@ so the sum is an equi-join on term. Only scores of every class need documents x
 shares no term with a document scores ln(N_c / N) + len(d) * u_c, a line in the document's length, and the upper
 envelope of these lines tells which of them is best for every length (see `envelope`).
 
-What is added up is rounded to multiples of 2^-36 first. Such sums do not depend on the order of rows, so classes
-with equal scores tie exactly, and scores that differ by less than 1e-9 count as equal.
+Scores are added up so that the order of rows does not matter (see `steady_sum`): classes with equal parts tie
+exactly, and scores that are equal in whole billionths count as equal.
 """
 
 from __future__ import annotations
@@ -86,9 +86,13 @@ def small_side(table: DataFrame, max_rows: int = MAX_BROADCAST_CLASSES) -> DataF
     return F.broadcast(table) if table.count() <= max_rows else table
 
 
-def steady(part: Column) -> Column:
-    """A part of a score, rounded so that sums of parts are exact whatever their order."""
-    return F.rint(part * 2.0**36) / 2.0**36
+def steady_sum(parts: str) -> Column:
+    """The sum of a column of score parts, the same whatever the order of rows.
+
+    Multiples of 2^-36 and the small rests are added up apart; neither sum has to be rounded.
+    """
+    coarse = F.rint(F.col(parts) * 2.0**36) / 2.0**36
+    return F.sum(coarse) + F.sum(F.col(parts) - coarse)
 
 
 def rank_value(score: Column | str) -> Column:
@@ -265,15 +269,15 @@ def doc_class_scores(docs: DataFrame, model: NaiveBayesModel, keys: list[str] |
     dense = (
         sized.select(*keys, "n_terms", class_idx.alias("class_idx"))
         .join(classes.select("class_idx", "label", "log_prior", "unseen_log"), "class_idx")
-        .select(*keys, "label", steady(F.col("log_prior") + F.col("n_terms") * F.col("unseen_log")).alias("part"))
+        .select(*keys, "label", (F.col("log_prior") + F.col("n_terms") * F.col("unseen_log")).alias("part"))
     )
-    return dense.unionByName(_shared_terms(docs, model, keys)).groupBy(*keys, "label").agg(F.sum("part").alias("score"))
+    return dense.unionByName(_shared_terms(docs, model, keys)).groupBy(*keys, "label").agg(steady_sum("part").alias("score"))
 
 
 def _shared_terms(docs: DataFrame, model: NaiveBayesModel, keys: list[str]) -> DataFrame:
     """What each term of a document adds to the score of each class that has seen it: (keys..., label, part)."""
     return (doc_term_counts_from_arrays(docs, keys).join(model.weights.select("term", "label", "weight"), "term")
-            .select(*keys, "label", steady(F.col("tf") * F.col("weight")).alias("part")))
+            .select(*keys, "label", (F.col("tf") * F.col("weight")).alias("part")))
 
 
 def predict(docs: DataFrame, model: NaiveBayesModel, keys: list[str] | None = None) -> DataFrame:
@@ -288,8 +292,8 @@ def predict(docs: DataFrame, model: NaiveBayesModel, keys: list[str] | None = No
     sized = [*keys, "n_terms"]
     unshared = F.explode(best_unshared(F.col("lines"), F.col("n_terms"))).alias("label")
     parts = _with_totals(docs.select(*sized), envelope(model.classes)).select(*sized, unshared).withColumn("part", F.lit(0.0)).unionByName(_shared_terms(docs, model, sized))
-    gains = parts.groupBy(*sized, "label").agg(F.sum("part").alias("part"))
-    line = steady(F.col("log_prior") + F.col("n_terms") * F.col("unseen_log"))
+    gains = parts.groupBy(*sized, "label").agg(steady_sum("part").alias("part"))
+    line = F.col("log_prior") + F.col("n_terms") * F.col("unseen_log")
     return best_class(gains.join(model.classes.select("label", "log_prior", "unseen_log"), "label").select(
         *keys, "label", (line + F.col("part")).alias("score")), keys)
 

@@ -104,7 +104,7 @@ def score_models(docs: DataFrame, terms: DataFrame, classes: DataFrame, first: C
     models = [F.col("_first") + i * step for i in range(times)]
     shared = doc_term_counts_from_arrays(docs, keys).join(terms, "term").select(
         *keys, "label", "tf", *[F.coalesce(count(m), F.lit(0)).alias(f"n{i}") for i, m in enumerate(models)]).select(
-        *keys, "label", *[nb.steady(F.col("tf") * F.ln(F.col(f"n{i}") + 1)).alias(f"gain{i}") for i in range(times)],
+        *keys, "label", *[(F.col("tf") * F.ln(F.col(f"n{i}") + 1)).alias(f"gain{i}") for i in range(times)],
         *[F.when(F.col(f"n{i}") > 0, F.col("tf")).otherwise(0).alias(f"seen{i}") for i in range(times)])
     # Without the shortcut every class is a candidate: a seen term lowers a score if its class has very many terms.
     lowering = classes.where(F.col("log_denom") + F.col("unseen_log") > math.log(2) + 1e-9).limit(1).count() > 0
@@ -122,7 +122,7 @@ def score_models(docs: DataFrame, terms: DataFrame, classes: DataFrame, first: C
                            *[F.lit(0.0).alias(f"gain{i}") for i in range(times)],
                            *[F.lit(0).cast("bigint").alias(f"seen{i}") for i in range(times)])
     sums = shared.unionByName(others).groupBy(*keys, "label").agg(
-        F.array(*[F.struct(m.alias("model"), F.sum(f"gain{i}").alias("gain"), F.sum(f"seen{i}").alias("seen"))
+        F.array(*[F.struct(m.alias("model"), nb.steady_sum(f"gain{i}").alias("gain"), F.sum(f"seen{i}").alias("seen"))
                   for i, m in enumerate(models)]).alias("sums"))
     scored = sums.select("doc_id", "n_terms", "label", F.inline("sums")).join(classes, ["model", "label"])
     score = (F.col("log_prior") + F.col("n_terms") * F.col("unseen_log") + F.col("gain")
