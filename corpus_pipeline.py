@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from lexibayes.llm import jaccard, language, mixing, packing, quality_model
 from lexibayes.llm.queries import GOOD, tokenizer_file
-from lexibayes.llm.rows import held_out
-from lexibayes.session import run_dir
+from lexibayes.llm.rows import held_out, rows_with_ids
+from lexibayes.session import cut_lineage, run_dir
 
 
 def judged_apart(docs: DataFrame) -> DataFrame:
@@ -43,9 +43,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data: str) -> DataFr
 
     Rows without a doc_id belong to no group and stay.
     """
-    leaders = jaccard.similar_groups(docs).where("component_id = doc_id").select("doc_id")
-    once = docs.where("doc_id IS NOT NULL").join(leaders, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.select(*docs.columns).union(docs.where("doc_id IS NULL"))
+    groups = cut_lineage(jaccard.similar_groups(docs).where("component_id = doc_id").groupBy("doc_id").count(), spread=False)
+    once = rows_with_ids(docs, groups.where("count = 1").select("doc_id"))
+    repeated = rows_with_ids(docs, groups.where("count > 1").select("doc_id")).dropDuplicates(["doc_id"])
+    return once.union(repeated.select(*docs.columns)).union(docs.where("doc_id IS NULL"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:

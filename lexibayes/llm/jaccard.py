@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexibayes.llm.rows import releasing
+from lexibayes.llm.rows import releasing, rows_with_ids
 from lexibayes.session import cut_lineage
 
 SHINGLE = 5
@@ -226,7 +226,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     first = cut_lineage(sets.groupBy(*digest).agg(F.min("doc_id").alias("first")), spread=False)
     unique = sets.join(first.select(F.col("first").alias("doc_id"), *digest), ["doc_id", *digest], "left_semi").dropDuplicates(["doc_id", *digest])
     families = connected_groups(likely_links(unique))
-    members = families.union(families.select("component", "component").distinct())
+    members = cut_lineage(families.union(families.select("component", "component").distinct()), spread=False)
+    related = members.select(F.col("id").alias("doc_id"))
     blocks = F.greatest(F.lit(1), F.ceil(F.count("*") / BLOCK_SETS)).cast("int")
     members = members.join(members.groupBy("component").agg(blocks.alias("blocks")), "component")
     members = members.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
@@ -234,7 +235,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     members = members.withColumn("other", other).select(
         F.col("id").alias("doc_id"), "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    texts = docs.dropDuplicates(["doc_id"]).join(members, "doc_id")
+    texts = rows_with_ids(docs, related).dropDuplicates(["doc_id"]).join(members, "doc_id")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         found = compare_sets(group["doc_id"].to_numpy(), [shingle_set(t) for t in group["text"]])

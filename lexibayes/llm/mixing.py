@@ -199,17 +199,27 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     """
     read, rest = ["doc_id", "source", "text"], [c for c in docs.columns if c not in ("doc_id", "source", "text")]
     # Other columns travel in one of their own, as they may be called like those made here.
-    other = F.struct(F.lit(0), *[F.col(f"`{c}`") for c in rest]).alias("_other")
-    laid_out = cut_lineage(lay_out_words(docs.select(*read, other)), spread=False)
+    whole = docs.select(*read, F.struct(F.lit(0), *[F.col(f"`{c}`") for c in rest]).alias("_other"))
+    # Sources are laid out without texts, which meet their spans by two hashes of the row: one shuffle of texts.
+    parts = ["doc_id", "text", F.col("source").isNull(), "source"]
+    whole = whole.where("text IS NOT NULL").withColumns({"_a": F.xxhash64(*parts), "_b": F.hash(*parts)})
+    laid_out = cut_lineage(lay_out_words(whole.drop("_other")).drop("text"), spread=False)
     spans = (taken_spans(laid_out, source_targets(laid_out)).groupBy("source", "first_word", "copy")
-             .agg(F.collect_list(F.struct("from", "to")).alias("spans")).alias("t"))
+             .agg(F.collect_list(F.struct("from", "to")).alias("spans"))
+             .groupBy("source", "first_word").agg(F.collect_list("spans").alias("copies")).alias("t"))
+    same = F.col("d.source").eqNullSafe(F.col("t.source")) & (F.col("d.first_word") == F.col("t.first_word"))
+    # Repeated rows have equal hashes; each of them gets the spans of one place.
+    places = (laid_out.where("size > 0").alias("d").join(spans, same, "left")
+              .groupBy("_a", "_b").agg(F.first("size").alias("size"), F.sort_array(F.collect_list(
+                  F.struct("d.first_word", F.coalesce("copies", F.array()).alias("copies")))).alias("places")))
 
     @F.pandas_udf("string")
     def cut(text: pd.Series, spans: pd.Series, size: pd.Series) -> pd.Series:
         return pd.Series([cut_words(t, [(s["from"], s["to"]) for s in p], n) for t, p, n in zip(text, spans, size)])
 
-    same = F.col("d.source").eqNullSafe(F.col("t.source")) & (F.col("d.first_word") == F.col("t.first_word"))
-    mixed = laid_out.where("size > 0").alias("d").join(spans, same).select("d.*", "spans")
+    nth = F.row_number().over(Window.partitionBy("_a", "_b").orderBy("doc_id"))
+    mixed = whole.join(places, ["_a", "_b"]).withColumn("_nth", nth)
+    mixed = mixed.withColumn("spans", F.explode(F.get("places", F.col("_nth") - 1)["copies"]))
     mixed = mixed.withColumn("text", cut("text", "spans", "size"))
     columns = {c: F.col(c) if c in read else F.col(f"_other.`{c}`") for c in docs.columns}
     if "n_chars" in rest:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 # Words are runs of anything but the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
+BROADCAST_IDS = 2_000_000
 
 
 def held_out(key: str = "doc_id") -> Column:
@@ -30,18 +31,30 @@ def worked_out(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
 
 
 def sample_per_group(df: DataFrame, group: str, key: str, size: int) -> DataFrame:
-    """Up to `size` rows of every group, the same ones on each run.
+    """Up to `size` rows of every group, those with the smallest hashes of their keys, so the same ones on each run.
 
-    Spark keeps the first `size` rows of each group in every task before it shuffles
-    keys, so a hot group costs no more than others. At most size x groups keys are
+    Groups are counted first. Only keys whose hash lies under a threshold, about twice `size` of them in
+    each group, are then ranked, so a hot group costs no more than others. At most size x groups keys are
     joined back to the rows.
     """
-    first = Window.partitionBy(group).orderBy(F.xxhash64(key), key)
-    picked = (df.select(key, group).withColumn("_n", F.row_number().over(first))
-              .where(F.col("_n") <= size).select(key).distinct())
+    place = F.pmod(F.xxhash64(key), F.lit(1 << 53)) / float(1 << 53)
+    counts = df.groupBy(F.col(group).alias("_group")).agg(F.count("*").alias("_rows"))
+    likely = (df.select(key, group, place.alias("_place")).join(counts, F.col(group).eqNullSafe(F.col("_group")))
+              .where(F.col("_place") * F.col("_rows") <= 2 * size + 100))
+    first = Window.partitionBy(group).orderBy("_place", key)
+    picked = likely.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= size).select(key).distinct()
     return df.join(F.broadcast(picked), key, "left_semi")
 
 
+def rows_with_ids(df: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of `df` whose doc_id is in `ids`, a stored table of distinct ids.
+
+    Up to BROADCAST_IDS ids, some 100 MB, go to every task, so that texts stay where they are. More
+    are joined by a shuffle of both sides.
+    """
+    return df.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+
+
 def releasing(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
     """Let a function over a task's batches hand its memory back to the system when it ends.
 
