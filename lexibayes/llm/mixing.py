@@ -8,13 +8,14 @@ which ones, so no block comes a second time before all of its source have come o
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexibayes.llm.rows import WORD
+from lexibayes.llm.rows import WORD, releasing
 from lexibayes.session import cut_lineage
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -214,13 +215,19 @@ def mix_documents(docs: DataFrame) -> DataFrame:
                   F.struct("d.first_word", F.coalesce("copies", F.array()).alias("copies")))).alias("places")))
 
     @F.pandas_udf("string")
-    def cut(text: pd.Series, spans: pd.Series, size: pd.Series) -> pd.Series:
-        return pd.Series([cut_words(t, [(s["from"], s["to"]) for s in p], n) for t, p, n in zip(text, spans, size)])
+    @releasing
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for texts, spans, sizes in batches:
+            yield pd.Series([None if t is None else cut_words(t, [(s["from"], s["to"]) for s in p], n)
+                             for t, p, n in zip(texts, spans, sizes)], dtype=object)
 
     nth = F.row_number().over(Window.partitionBy("_a", "_b").orderBy("doc_id"))
     mixed = whole.join(places, ["_a", "_b"]).withColumn("_nth", nth)
     mixed = mixed.withColumn("spans", F.explode(F.get("places", F.col("_nth") - 1)["copies"]))
-    mixed = mixed.withColumn("text", cut("text", "spans", "size"))
+    # Texts that are taken whole stay in the JVM.
+    taken = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["to"] - s["from"])
+    part = cut(F.when(taken < F.col("size"), F.col("text")), "spans", "size")
+    mixed = mixed.withColumn("text", F.coalesce(part, "text"))
     columns = {c: F.col(c) if c in read else F.col(f"_other.`{c}`") for c in docs.columns}
     if "n_chars" in rest:
         columns["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
