@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 PATH_DIM, WORD_DIM, HIDDEN = 48, 12, 16
 INPUTS = PATH_DIM + WORD_DIM + 5
+DEEPEST = 64  # the innermost elements around a block that make up its path
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -29,8 +31,11 @@ IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script st
 # Opening one of these ends an open element of the same group, as browsers do.
 CLOSES = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
           "th": ("td", "th"), "option": ("option",)}
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"""
-                    r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<attrs>(?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?/][^>]*>""", re.S | re.I)
+# As in browsers, quotes delimit a value only right after "=", and an open tag, quote or comment runs to the page's
+# end. Nothing is read twice, so the time is linear whatever the page holds.
+ATTRS = r"""(?:[^=>]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>]*+))*+(?:>|\Z)"""
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title)(?=[\s/>])" + ATTRS + r".*?(?:</(?P=raw)\s*+>|\Z)"
+                    r"|<(?P<end>/?)(?P<tag>[a-z][\w:-]*+)(?P<attrs>" + ATTRS + r")|<[!?/][^>]*+(?:>|\Z)", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -48,13 +53,14 @@ def read_blocks(page: str | None) -> list[Block]:
     """The visible text blocks of a page in order, with character references decoded and white space joined."""
     page, blocks, at = page or "", [], 0
     stack: list[tuple[str, tuple[str, ...]]] = []
+    opened: Counter[str] = Counter()  # tags on the stack
     current, hidden, links = Block(()), 0, 0
 
     def leave_head() -> None:
         """End a head that is still open, as browsers do at the first text or tag that cannot stand in it."""
         nonlocal current, hidden
         if stack and stack[-1][0] == "head":
-            stack.pop()
+            opened[stack.pop()[0]] -= 1
             hidden -= 1
             current = close()
 
@@ -62,6 +68,8 @@ def read_blocks(page: str | None) -> list[Block]:
         if hidden and text.strip():
             leave_head()
         if text and not hidden:
+            if not current.path and text.strip():
+                current.path = tuple(name for _, names in stack[-DEEPEST:] for name in names)
             current.parts.append(text)
             if links:
                 current.linked += len(text)
@@ -70,7 +78,7 @@ def read_blocks(page: str | None) -> list[Block]:
         current.text = " ".join(html.unescape("".join(current.parts)).split())
         if current.text:
             blocks.append(current)
-        return Block(tuple(name for _, names in stack for name in names))
+        return Block(())
 
     for match in MARKUP.finditer(page):
         say(page[at:match.start()])
@@ -83,9 +91,10 @@ def read_blocks(page: str | None) -> list[Block]:
             say(" " if tag == "br" else "")
             continue
         if match["end"]:
-            if any(tag == name for name, _ in stack):
+            if opened[tag]:
                 while stack:
                     name, _ = stack.pop()
+                    opened[name] -= 1
                     hidden -= name in UNSEEN
                     if name == tag:
                         break
@@ -93,9 +102,10 @@ def read_blocks(page: str | None) -> list[Block]:
             if tag not in IN_HEAD:
                 leave_head()
             while stack and stack[-1][0] in CLOSES.get(tag, ()):
-                stack.pop()
+                opened[stack.pop()[0]] -= 1
             names = " ".join(a or b or c for a, b, c in NAMES.findall(match["attrs"])).lower()
             stack.append((tag, (tag, *re.findall(r"[a-z]+", names))))
+            opened[tag] += 1
             hidden += tag in UNSEEN
         links = 0
         current = close()
@@ -265,7 +275,10 @@ MARK = "⁣"  # an invisible character that marks main text in practice pages an
 
 def fit_labeller(pages: DataFrame, sample: int = 200, practice: int = 3000, rounds: int = 700, seed: int = 2) -> BlockLabeller:
     """Train on practice pages whose layout is drawn at random and whose words come from up to `sample` pages."""
-    rows = pages.select("html").where("html IS NOT NULL").orderBy(F.xxhash64("html")).limit(sample).collect()
+    hashed_pages = pages.select("html", F.xxhash64("html").alias("_hash")).where("html IS NOT NULL")
+    picked = hashed_pages.select("_hash").distinct().orderBy("_hash").limit(sample)
+    rows = hashed_pages.join(F.broadcast(picked), "_hash", "left_semi").dropDuplicates(["_hash"]).collect()
+    rows.sort(key=lambda r: r["_hash"])
     words = [w for r in rows for b in read_blocks(r["html"]) for w in b.text.split(" ")] or ["text"]
     rng = np.random.default_rng(seed)
     examples = []

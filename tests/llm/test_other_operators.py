@@ -1,8 +1,10 @@
 """Chat formatting, page extraction and vector search against round trips, known pages and brute force."""
 
 import hashlib
+import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from lexibayes.llm import chat, extraction, neighbours, queries
@@ -111,3 +113,19 @@ def test_nearest_vectors_of_odd_rows(spark):
     assert sorted(tuple(r) for r in found) == [(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, 20, -1.0),
                                                (20, 1, 0, -1.0), (20, 2, 1, -1.5), (20, 3, 2, -1.5)]
     assert neighbours.nearest_vectors(vectors.where("false"), F.col("vec_id") % 20 == 0).count() == 0
+
+
+@pytest.mark.parametrize("page,texts", [
+    ('<p title="5" screen">Hello', ["Hello"]), ("<p data-a=it's>One", ["One"]), ('<p a=b="x>Two</p>Three', ["Two", "Three"]),
+    ('<p class="a > b">T &amp; x<br>y</p>3 < 4 <!-- c --> z', ["T & x y", "3 < 4 z"]), ("One<a <b>two", ["Onetwo"])])
+def test_tags_with_odd_quotes_leave_no_markup(page, texts):
+    """The pages are made up for the test."""
+    assert [b.text for b in extraction.read_blocks(page)] == texts
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div>", "<! ", "<script ", '<a x=" ', "<div></p>", "<!-- "])
+def test_broken_pages_take_linear_time(part):
+    """A megabyte of tags that never end, made up for the test; quadratic time would take hours."""
+    start = time.process_time()
+    assert extraction.read_blocks(part * (1_000_000 // len(part))) == []
+    assert time.process_time() - start < 5
