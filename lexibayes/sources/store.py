@@ -10,7 +10,8 @@ Two conventions, both built on plain Parquet and Spark's own commit protocol:
   A batch that already has a committed attempt is skipped, so replaying a batch
   after a restart adds nothing; readers take the first committed attempt per batch.
   Each batch writes only its own rows. Compaction stores all batches up to one as a
-  single table `upto-<id>`, which readers take in their place.
+  single table `upto-<id>`, which readers take in their place. A log may keep its rows in
+  folders by key hash, so that readers of a few keys open only the folders of those keys.
 """
 
 from __future__ import annotations
@@ -18,7 +19,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+KEY_PARTS = 64  # folders of a log kept by key; stored logs depend on it
 
 
 def _fs(spark: SparkSession, path: str):
@@ -91,11 +95,29 @@ class SnapshotTable:
 
 
 class BatchLog:
-    """Append-only output of streaming micro-batches, idempotent per batch id."""
+    """Append-only output of streaming micro-batches, idempotent per batch id.
+
+    With `keys`, the rows of a batch lie in folders `part=<n>` by the hash of these columns.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keys: tuple[str, ...] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keys = keys
+
+    def _part(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(KEY_PARTS)).cast("int")
+
+    def parts_of(self, df: DataFrame) -> list[int]:
+        """The parts that can hold the keys of these rows, at most KEY_PARTS numbers."""
+        return sorted(row[0] for row in df.select(self._part()).distinct().collect())
+
+    def _write(self, df: DataFrame, folder: str) -> None:
+        path = f"{folder}/attempt-{uuid.uuid4().hex}"
+        if self.keys:
+            df.withColumn("part", self._part()).hint("rebalance", "part").write.partitionBy("part").parquet(path)
+        else:
+            df.write.parquet(path)
 
     def _batch_dir(self, batch_id: int) -> str:
         return f"{self.root}/batch-{batch_id:012d}"
@@ -111,7 +133,7 @@ class BatchLog:
         """Store one micro-batch unless that batch was already committed."""
         if self.has(batch_id):
             return
-        df.write.mode("errorifexists").parquet(f"{self._batch_dir(batch_id)}/attempt-{uuid.uuid4().hex}")
+        self._write(df, self._batch_dir(batch_id))
 
     def paths(self, before: int | None = None) -> list[str]:
         """What holds the rows of all batches, or of those below `before`: the newest compacted table
@@ -141,11 +163,18 @@ class BatchLog:
         """
         if not self._attempts(f"{self.root}/upto-{last:012d}"):
             columns = [field.split()[0] for field in schema.split(",")]
-            reduce(self.read(schema, last + 1)).select(*columns).write.parquet(
-                f"{self.root}/upto-{last:012d}/attempt-{uuid.uuid4().hex}")
+            self._write(reduce(self.read(schema, last + 1)).select(*columns), f"{self.root}/upto-{last:012d}")
 
-    def read(self, schema: str, before: int | None = None) -> DataFrame:
+    def read(self, schema: str, before: int | None = None, parts: list[int] | None = None) -> DataFrame:
+        """All rows, those of the batches below `before`, or only those in some parts of a log kept by key."""
         paths = self.paths(before)
+        if parts is not None:
+            wanted = {f"part={part}" for part in parts}
+            paths = [f"{path}/{name}" for path in paths for name in _children(self.spark, path) if name in wanted]
+        return self.read_files(schema, paths)
+
+    def read_files(self, schema: str, paths: list[str]) -> DataFrame:
+        """Rows of some of the log's files or folders."""
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
