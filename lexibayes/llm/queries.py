@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lexibayes.llm import (extraction, filter_audit, jaccard, language, mixing, negatives, neighbours, packing, quality_model,
                            quality_rules, sharding, subwords)
 from lexibayes.llm.rows import held_out
+from lexibayes.session import run_dir
 
 TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -41,7 +42,7 @@ def shard_documents(spark: SparkSession, data: str) -> DataFrame:
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
     records = sharding.with_virtual_slot(records, ["doc_id"])
     totals = sharding.slot_totals(records)
-    slot_map = sharding.edit_slot_map(totals, SHARDS)
+    slot_map = sharding.rebalance(totals, SHARDS, run_dir(spark, "slot_map"))
     placed = sharding.place_records(records, totals, slot_map, ["doc_id", "text_crc32", "size"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")

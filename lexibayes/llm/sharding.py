@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexibayes.sources.store import SnapshotTable
+
 SLOTS = 4096
 
 
@@ -66,11 +68,22 @@ def edit_slot_map(totals: DataFrame, shards: int, current: DataFrame | None = No
             .select("version", "entry.virtual_slot", "entry.shard"))
 
 
+def rebalance(totals: DataFrame, shards: int, folder: str) -> DataFrame:
+    """Edit the map version stored last in `folder`, if there is one, store the next and return it as stored.
+
+    All versions stay, so records can be placed by any of them.
+    """
+    table = SnapshotTable(totals.sparkSession, folder)
+    table.commit(edit_slot_map(totals, shards, table.read()))
+    return table.read()
+
+
 def place_records(records: DataFrame, totals: DataFrame, slot_map: DataFrame, order: list[str]) -> DataFrame:
     """Add each record's `shard` and its `slot`, a gapless place from 0 within the shard.
 
     Places of a shard run through its virtual slots in turn, so only the rows of one virtual slot
-    are ever sorted together.
+    are ever sorted together. Repeated rows get a place each, and no records give none. Records take
+    part by their virtual slot alone, so nulls elsewhere do not matter.
     """
     before = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
     starts = (totals.join(slot_map, "virtual_slot")

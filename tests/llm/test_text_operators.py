@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +73,12 @@ def test_quality_rules_agree_with_labels(spark, medium):
     assert judged.where("quality = 0 AND kept").count() <= 0.02 * judged.count()
 
 
+def test_quality_rules_keep_columns_of_the_same_name(spark):
+    # Made-up text.
+    docs = spark.createDataFrame([(1, "en", "a plain line of text", 7, 8)], "doc_id long, lang string, text string, words int, char_shares int")
+    assert quality_rules.judge_documents(docs).select("words", "char_shares").collect() == [(7, 8)]
+
+
 def test_quality_rules_on_odd_rows(spark):
     rows = quality_rules.judge_documents(odd_rows(spark)).collect()
     assert len(rows) == 6 and all(r.kept is not None for r in rows)
@@ -91,6 +98,25 @@ def test_slot_map_is_edited_not_redrawn(spark, change):
     assert len(loads) == shards and max(loads) < 1.05 * min(loads)
 
 
+def test_slot_maps_are_stored_and_edited(spark, scratch):
+    records = sharding.with_virtual_slot(spark.range(3000).withColumn("size", 1 + F.col("id") % 90), ["id"], 256)
+    totals = sharding.slot_totals(records)
+    maps = [{r.virtual_slot: r.shard for r in sharding.rebalance(totals, shards, scratch).collect()} for shards in (4, 5)]
+    assert [r.version for r in spark.read.parquet(f"{scratch}/v00000*/data").select("version").distinct().orderBy("version").collect()] == [1, 2]
+    n_bytes = {r.virtual_slot: r.n_bytes for r in totals.collect()}
+    moved = sum(n for slot, n in n_bytes.items() if maps[0][slot] != maps[1][slot])
+    assert set(maps[1].values()) == set(range(5)) and moved < 0.25 * sum(n_bytes.values())  # a fifth has to move
+    assert sharding.rebalance(totals.where("false"), 4, f"{scratch}/none").count() == 0
+
+
+def test_long_runs_of_blocks_are_cut_up(spark, monkeypatch):
+    sources = pd.DataFrame({"source": ["a", None], "words": [50_000, 9_990], "target": [30_000.0, 29_970.0]})
+    whole = sorted(map(str, mixing.draw_blocks(spark, sources, 3, 10, 1).collect()))
+    monkeypatch.setattr(mixing, "RUN_SLOTS", 7)
+    monkeypatch.setattr(mixing, "TASK_SLOTS", 1000)
+    assert sorted(map(str, mixing.draw_blocks(spark, sources, 3, 10, 1).collect())) == whole and len(whole) == 3000 + 2997
+
+
 def test_shards_are_even_and_gapless(spark, odd):
     rows = queries.shard_documents(spark, odd).collect()
     assert len(rows) == queries.documents(spark, odd).count()
