@@ -20,6 +20,8 @@ from lexibayes.session import cut_lineage
 
 WEIGHTS = (5.0, 2.0, 1.0)
 BLOCK_WORDS = 1024
+RUN_SLOTS = 10_000
+TASK_SLOTS = 1_000_000
 RUNS = 1024  # parts in which the documents of one source are laid out
 
 
@@ -117,7 +119,10 @@ def draw_blocks(spark: SparkSession, sources: pd.DataFrame, shards: int, block_w
             for i, (first, n) in enumerate(zip(firsts[shard].tolist(), counts[shard].tolist())) if n]
     plan = spark.createDataFrame(plan, "shard int, first long, n long, source string, number long, full long, "
                                        "per_round long, words long, wanted long")
-    slots = plan.withColumn("slot", F.explode(F.expr("sequence(first, first + n - 1)")))
+    # Long runs of slots are cut up and dealt out before they are listed one by one.
+    runs = plan.withColumn("start", F.explode(F.expr(f"sequence(first, first + n - 1, {RUN_SLOTS})")))
+    runs = runs.repartition(1 + int(blocks.sum()) // TASK_SLOTS)
+    slots = runs.withColumn("slot", F.explode(F.expr(f"sequence(start, least(start + {RUN_SLOTS}, first + n) - 1)")))
     slots = slots.withColumns({"copy": F.expr("slot div per_round"), "place": F.expr("slot % per_round")})
 
     @F.pandas_udf("long")
