@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lexibayes.llm.rows import WORD, worked_out
 from lexibayes.session import cut_lineage
 
+SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 # Classes of characters; what matches none of them, mostly small letters, is a class of its own.
 CLASSES = {"upper": r"\p{Lu}", "digit": r"\p{N}", "mark": r"[.,;:?!'\"()\-]", "symbol": r"[#*$%&|<>=+~^_@/\\{}\[\]]"}
@@ -21,7 +22,7 @@ WINDOW = 5
 
 
 def words_of(text: Column) -> Column:
-    return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    return F.array_remove(F.split(text, SPACE + "+"), "")
 
 
 def char_shares(text: Column, chars: Column) -> Column:
@@ -35,34 +36,34 @@ def total(x: Column, kind: str = "long") -> Column:
 
 
 def count_features(docs: DataFrame) -> DataFrame:
-    """Add n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, `word_hashes` and `char_shares`.
+    """Add n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, `_word_hashes` and `_char_shares`.
 
     A null text has no words. `n_repeat_words` counts the words covered by any five-word window that
     occurs at least twice in the text, its first occurrence included.
     """
     text = F.coalesce("text", F.lit(""))
     rows = worked_out(docs, {
-        "words": words_of(text), "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
+        "_words": words_of(text), "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
         "_lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))})
-    rows = rows.withColumn("word_chars", total(F.transform("words", lambda w: F.char_length(w).cast("long"))))
+    rows = rows.withColumn("word_chars", total(F.transform("_words", lambda w: F.char_length(w).cast("long"))))
     rows = worked_out(rows, {
-        "n_words": F.size("words").cast("long"),
+        "n_words": F.size("_words").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "char_shares": char_shares(text, F.col("word_chars")),
-        "word_hashes": F.transform("words", lambda w: F.xxhash64(w))})
-    starts = F.when(F.col("n_words") >= WINDOW, F.sequence(F.lit(0), F.size("word_hashes") - WINDOW)).otherwise(
+        "_char_shares": char_shares(text, F.col("word_chars")),
+        "_word_hashes": F.transform("_words", lambda w: F.xxhash64(w))})
+    starts = F.when(F.col("n_words") >= WINDOW, F.sequence(F.lit(0), F.size("_word_hashes") - WINDOW)).otherwise(
         F.array().cast("array<int>"))
     windows = F.transform(starts, lambda i: F.struct(
-        F.xxhash64(*[F.get("word_hashes", i + k) for k in range(WINDOW)]).alias("hash"), i.alias("start")))
+        F.xxhash64(*[F.get("_word_hashes", i + k) for k in range(WINDOW)]).alias("hash"), i.alias("start")))
     rows = worked_out(rows, {"_windows": F.sort_array(windows)})
     repeated = F.filter(F.transform("_windows", lambda w, i: F.when(
         (w["hash"] == F.get("_windows", i + 1)["hash"]) | (w["hash"] == F.get("_windows", i - 1)["hash"]), w["start"])),
         lambda start: start.isNotNull())
     covered = F.aggregate(
-        F.sort_array(repeated), F.struct(F.lit(-WINDOW).alias("last"), F.lit(0).alias("words")),
-        lambda a, start: F.struct(start.alias("last"), (a["words"] + F.least(F.lit(WINDOW), start - a["last"])).alias("words")))
-    return (worked_out(rows, {"n_repeat_words": covered["words"].cast("long")})
-            .drop("words", "_lines", "_windows"))
+        F.sort_array(repeated), F.struct(F.lit(-WINDOW).alias("last"), F.lit(0).alias("_words")),
+        lambda a, start: F.struct(start.alias("last"), (a["_words"] + F.least(F.lit(WINDOW), start - a["last"])).alias("_words")))
+    return (worked_out(rows, {"n_repeat_words": covered["_words"].cast("long")})
+            .drop("_words", "_lines", "_windows"))
 
 
 def language_references(docs: DataFrame) -> DataFrame:
@@ -73,15 +74,16 @@ def language_references(docs: DataFrame) -> DataFrame:
     words come from a sketch of bounded size.
     """
     rows = docs.select("lang", "text").where("text IS NOT NULL")
-    chars = rows.select("lang", char_shares(F.col("text"), F.char_length("text")).alias("s"))
+    in_words = F.char_length("text") - F.regexp_count("text", F.lit(SPACE))
+    chars = rows.select("lang", char_shares(F.col("text"), in_words).alias("s"))
     chars = chars.groupBy("lang").agg(F.array(*[F.percentile_approx(F.col("s")[i], 0.5, 1000)
-                                                for i in range(len(CLASSES))]).alias("char_reference"))
+                                                for i in range(len(CLASSES))]).alias("_char_reference"))
     words = (rows.select("lang", F.explode(words_of(F.col("text"))).alias("word")).groupBy("lang")
              .agg(F.expr(f"approx_top_k(word, {COMMON_WORDS}, 10000)").alias("top"), F.count("*").alias("n")))
-    words = words.select("lang", F.transform("top.item", lambda w: F.xxhash64(w)).alias("common_words"),
-                         F.transform("top.count", lambda c: c / F.col("n")).alias("word_reference"))
+    words = words.select("lang", F.transform("top.item", lambda w: F.xxhash64(w)).alias("_common_words"),
+                         F.transform("top.count", lambda c: c / F.col("n")).alias("_word_reference"))
     return chars.alias("c").join(words.alias("w"), F.col("c.lang").eqNullSafe(F.col("w.lang"))).select(
-        F.col("c.lang").alias("_lang"), "char_reference", "common_words", "word_reference")
+        F.col("c.lang").alias("_lang"), "_char_reference", "_common_words", "_word_reference")
 
 
 def js_distance(p: Column, q: Column) -> Column:
@@ -110,13 +112,13 @@ def judge_documents(docs: DataFrame, most_distance: float = 0.5, noise: float =
     if references.count() <= BROADCAST_LANGUAGES:
         references = F.broadcast(references)
     rows = rows.join(references, F.col("lang").eqNullSafe(F.col("_lang")), "left")
-    rows = worked_out(rows, {"_common": F.filter("word_hashes", lambda w: F.array_contains("common_words", w))})
-    shares = F.transform("common_words", lambda c: F.size(F.filter("_common", lambda w: w == c)) / F.greatest("n_words", F.lit(1)))
+    rows = worked_out(rows, {"_common": F.filter("_word_hashes", lambda w: F.array_contains("_common_words", w))})
+    shares = F.transform("_common_words", lambda c: F.size(F.filter("_common", lambda w: w == c)) / F.greatest("n_words", F.lit(1)))
     rows = worked_out(rows, {
-        "char_distance": js_distance(F.col("char_shares"), F.col("char_reference")),
-        "word_distance": js_distance(shares, F.col("word_reference")),
+        "char_distance": js_distance(F.col("_char_shares"), F.col("_char_reference")),
+        "word_distance": js_distance(shares, F.col("_word_reference")),
         "base_failed": (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))})
     odd = (F.col("n_words") >= least_words) & (
         F.col("char_distance") + F.col("word_distance") > most_distance + noise / F.col("n_words"))
     return rows.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(odd, F.lit(False))).drop(
-        "word_hashes", "_common", "_lang", "char_shares", "char_reference", "common_words", "word_reference")
+        "_word_hashes", "_common", "_lang", "_char_shares", "_char_reference", "_common_words", "_word_reference")
