@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexibayes.operators import evaluate, model as nb
-from lexibayes.operators.counts import doc_term_counts_from_arrays
+from lexibayes.operators.scoring import shared_sums
 from lexibayes.operators.split import BUCKETS, SEED, TEST_BUCKETS, fold_of, with_bucket
 from lexibayes.operators.terms import term_arrays
 from lexibayes.session import cut_lineage
@@ -37,7 +37,7 @@ def count_models(docs: DataFrame, trains: list[Column], smoothings: tuple[str, .
     the training sets, once for each of `min_counts`, below which a term counts as unseen. Returns
 
     - terms: label, term and `n`, an array with one count per model;
-    - classes: model, smoothing, label, n_docs, log_prior, log_denom and unseen_log, where a seen term has
+    - classes: model, smoothing, label, class_idx, n_docs, log_prior, log_denom and unseen_log, where a seen term has
       probability (n + 1) / denom and unseen_log is the log of an unseen term's.
 
     A training set without terms is an error, or its models are left out with `skip_empty`.
@@ -86,7 +86,7 @@ def class_logs(classes: DataFrame, smoothings: tuple[str, ...], skip_empty: bool
     logs = F.explode(F.array(*[F.struct(F.lit(s).alias("smoothing"), F.ln(denominators[s][0]).alias("log_denom"),
                                         (-F.ln(denominators[s][1])).alias("unseen_log")) for s in smoothings]))
     classes = classes.select("model", "label", "n_docs", F.ln(F.col("n_docs") / F.col("all_docs")).alias("log_prior"),
-                             logs.alias("s")).select("*", "s.*").drop("s")
+                             F.dense_rank().over(Window.partitionBy().orderBy("label")).alias("class_idx"), logs.alias("s")).select("*", "s.*").drop("s")
     return nb.small_side(cut_lineage(classes, 1))
 
 
@@ -102,10 +102,9 @@ def score_models(docs: DataFrame, terms: DataFrame, classes: DataFrame, first: C
     keys = ["doc_id", "n_terms", "_first"]
     docs = docs.withColumn("_first", (first if first is not None else F.lit(0)).cast("int"))
     models = [F.col("_first") + i * step for i in range(times)]
-    shared = doc_term_counts_from_arrays(docs, keys).join(terms, "term").select(
-        *keys, "label", "tf", *[F.coalesce(count(m), F.lit(0)).alias(f"n{i}") for i, m in enumerate(models)]).select(
-        *keys, "label", *[(F.col("tf") * F.ln(F.col(f"n{i}") + 1)).alias(f"gain{i}") for i in range(times)],
-        *[F.when(F.col(f"n{i}") > 0, F.col("tf")).otherwise(0).alias(f"seen{i}") for i in range(times)])
+    counts = [F.coalesce(count(m), F.lit(0)) for m in models]
+    shared = shared_sums(docs, terms, classes, keys, {f"gain{i}": F.ln(n + 1) for i, n in enumerate(counts)}
+                         | {f"seen{i}": F.when(n > 0, 1).otherwise(0) for i, n in enumerate(counts)}, group="_first")
     # Without the shortcut every class is a candidate: a seen term lowers a score if its class has very many terms.
     lowering = classes.where(F.col("log_denom") + F.col("unseen_log") > math.log(2) + 1e-9).limit(1).count() > 0
     if lowering:
@@ -120,7 +119,7 @@ def score_models(docs: DataFrame, terms: DataFrame, classes: DataFrame, first: C
         others = others.withColumn("labels", F.flatten(F.transform(known, lambda lines: nb.best_unshared(lines, F.col("n_terms")))))
     others = others.select(*keys, F.explode(F.array_union("labels", "also")).alias("label"),
                            *[F.lit(0.0).alias(f"gain{i}") for i in range(times)],
-                           *[F.lit(0).cast("bigint").alias(f"seen{i}") for i in range(times)])
+                           *[F.lit(0.0).alias(f"seen{i}") for i in range(times)])
     sums = shared.unionByName(others).groupBy(*keys, "label").agg(
         F.array(*[F.struct(m.alias("model"), nb.steady_sum(f"gain{i}").alias("gain"), F.sum(f"seen{i}").alias("seen"))
                   for i, m in enumerate(models)]).alias("sums"))
