@@ -23,7 +23,7 @@ from lexibayes.operators import evaluate, model as nb
 from lexibayes.operators.scoring import shared_sums
 from lexibayes.operators.split import BUCKETS, SEED, TEST_BUCKETS, fold_of, with_bucket
 from lexibayes.operators.terms import term_arrays
-from lexibayes.session import cut_lineage
+from lexibayes.session import cut_lineage, store_rows
 
 # The term total the classifier was first deployed with, kept as one setting of the sweep.
 ORIGINAL_TERM_TOTAL = 586783
@@ -142,7 +142,7 @@ def cross_validate(docs: DataFrame, k: int = 10, seed: int = SEED, smoothing: st
 
     Returns fold, n_test, n_correct, accuracy, macro_f1; a fold with no documents is absent.
     """
-    arrays = cut_lineage(term_arrays(fold_of(docs, k, seed), "line"))
+    arrays = store_rows(term_arrays(fold_of(docs, k, seed), "line"), "documents")
     terms, classes = count_models(arrays, [F.col("fold") != i for i in range(k)], (smoothing,))
     predictions = predict_models(arrays, terms, classes, first=F.col("fold")).withColumnRenamed("model", "fold")
     return evaluate.summary(evaluate.labelled_predictions(predictions), by=["fold"]).select(
@@ -152,7 +152,7 @@ def cross_validate(docs: DataFrame, k: int = 10, seed: int = SEED, smoothing: st
 def smoothing_sweep(split_docs: DataFrame) -> DataFrame:
     """Test results on the fixed split of compat with the computed term total, compat with the original
     constant, and Laplace: setting, n_test, n_correct, accuracy, macro_f1."""
-    arrays = cut_lineage(term_arrays(split_docs, "line"))
+    arrays = store_rows(term_arrays(split_docs, "line"), "documents")
     terms, classes = count_models(arrays.where("split = 'train'"), [F.lit(True)], ("compat", "compat_fixed", "laplace"))
     predictions = predict_models(arrays.where("split = 'test'"), terms, classes).withColumnRenamed("smoothing", "setting")
     return evaluate.summary(evaluate.labelled_predictions(predictions), by=["setting"]).select(
@@ -167,7 +167,7 @@ def learning_curve(docs: DataFrame, fractions: tuple[float, ...] = (0.1, 0.25, 0
     b - test_buckets < f * (buckets - test_buckets), so larger fractions contain the
     smaller ones. Returns fraction, n_train, n_classes, n_correct, accuracy.
     """
-    arrays = cut_lineage(term_arrays(with_bucket(docs, seed, buckets), "line"))
+    arrays = store_rows(term_arrays(with_bucket(docs, seed, buckets), "line"), "documents")
     trains = [(F.col("bucket") - test_buckets) < float(f) * (buckets - test_buckets) for f in fractions]
     terms, classes = count_models(arrays.where(F.col("bucket") >= test_buckets), trains)
     predictions = predict_models(arrays.where(F.col("bucket") < test_buckets), terms, classes, times=len(fractions))
@@ -187,7 +187,7 @@ def label_audit(docs: DataFrame, k: int = 10, seed: int = SEED) -> DataFrame:
     their story's labels. `margin` is how much the predicted label scores above the document's own; it is
     null if the other folds have no document of that label. A fold is left out if the others hold no terms.
     """
-    arrays = cut_lineage(term_arrays(fold_of(docs, k, seed, key="doc_name"), "line"))
+    arrays = store_rows(term_arrays(fold_of(docs, k, seed, key="doc_name"), "line"), "documents")
     terms, classes = count_models(arrays, [F.col("fold") != i for i in range(k)], ("laplace",), skip_empty=True)
     scores = score_models(arrays, terms, classes, first=F.col("fold"), also=F.array("label"))
     own = F.max(F.when(F.col("label") == F.substring_index("doc_id", "/", 1), F.col("score"))).alias("own")
@@ -209,7 +209,7 @@ def monthly_backtest(docs: DataFrame) -> DataFrame:
     """
     day = F.date_from_unix_date(F.floor(F.unix_seconds("modified_at") / 86400).cast("int"))
     dated = docs.select("doc_id", "label", "content", (F.year(day) * 12 + F.month(day) - 1).alias("month"))
-    arrays = cut_lineage(term_arrays(dated, "line"))
+    arrays = store_rows(term_arrays(dated, "line"), "documents")
     terms, classes = count_months(arrays)
     before = lambda month: F.try_element_at(F.filter("running", lambda r: r["month"] < month), F.lit(-1))["n"]
     predictions = predict_models(arrays, terms, classes, first=F.col("month"), count=before)
@@ -262,7 +262,7 @@ def choose_setting(train_docs: DataFrame, k: int = 5, seed: int = SEED) -> tuple
     documents only. The documents may already carry their `terms` array."""
     arrays = fold_of(train_docs, k, seed)
     if "terms" not in arrays.columns:
-        arrays = cut_lineage(term_arrays(arrays, "line"))
+        arrays = store_rows(term_arrays(arrays, "line"), "documents")
     terms, classes = count_models(arrays, [F.col("fold") != i for i in range(k)], TUNED_SMOOTHINGS, TUNED_MIN_COUNTS)
     predictions = predict_models(arrays, terms, classes, first=F.col("fold"), step=k, times=len(TUNED_MIN_COUNTS))
     labelled = evaluate.labelled_predictions(predictions.withColumn("least", F.floor(F.col("model") / k)))
@@ -276,7 +276,7 @@ def tuned_classifier(split_docs: DataFrame) -> DataFrame:
 
     Returns doc_id, predicted, smoothing, min_count.
     """
-    arrays = cut_lineage(term_arrays(split_docs, "line"))
+    arrays = store_rows(term_arrays(split_docs, "line"), "documents")
     smoothing, min_count = choose_setting(arrays.where(F.col("split") == "train"))
     model = nb.train(arrays.where(F.col("split") == "train"), smoothing, min_count=min_count)
     return nb.predict(arrays.where(F.col("split") == "test"), model).select(
