@@ -134,7 +134,8 @@ def predict_models(docs: DataFrame, terms: DataFrame, classes: DataFrame, **mode
 
     `models` says which models judge a document, as for `score_models`.
     """
-    return nb.best_class(score_models(docs, terms, classes, **models), ["doc_id", "model", "smoothing"])
+    best = nb.best_class(score_models(docs, terms, classes, **models), ["doc_id", "model", "smoothing"])
+    return cut_lineage(best, spread=False)  # an evaluation reads them several times
 
 
 def cross_validate(docs: DataFrame, k: int = 10, seed: int = SEED, smoothing: str = "compat") -> DataFrame:
