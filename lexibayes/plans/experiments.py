@@ -50,7 +50,7 @@ def count_models(docs: DataFrame, trains: list[Column], smoothings: tuple[str, .
         totals = [F.sum(F.col("n")[i]).over(Window.partitionBy("term")) for i in range(len(marks))]
         terms = terms.select("label", "term", F.array(*[F.when(total >= least, F.col("n")[i]).otherwise(0)
                                                          for least in min_counts for i, total in enumerate(totals)]).alias("n"))
-    terms = cut_lineage(terms, spread=False)
+    terms = store_rows(terms, "term_counts")
     n = [F.col("n")[i] for i in range(len(marks) * len(min_counts))]
     sizes = terms.groupBy("label").agg(F.array(*[F.struct(
         F.count_if(x > 0).alias("n_terms"), F.sum(x).alias("n_tokens")) for x in n]).alias("size"))
@@ -120,7 +120,8 @@ def score_models(docs: DataFrame, terms: DataFrame, classes: DataFrame, first: C
     others = others.select(*keys, F.explode(F.array_union("labels", "also")).alias("label"),
                            *[F.lit(0.0).alias(f"gain{i}") for i in range(times)],
                            *[F.lit(0.0).alias(f"seen{i}") for i in range(times)])
-    sums = shared.unionByName(others).groupBy(*keys, "label").agg(
+    # Brought together by document once, for the sums here and for the best class of each document later.
+    sums = shared.unionByName(others).repartition("doc_id").groupBy(*keys, "label").agg(
         F.array(*[F.struct(m.alias("model"), nb.steady_sum(f"gain{i}").alias("gain"), F.sum(f"seen{i}").alias("seen"))
                   for i, m in enumerate(models)]).alias("sums"))
     scored = sums.select("doc_id", "n_terms", "label", F.inline("sums")).join(classes, ["model", "label"])
@@ -231,7 +232,7 @@ def count_months(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     monthly = docs.select("label", "month", F.explode("terms").alias("term")).groupBy("label", "term", "month").agg(F.count("*").alias("n"))
     terms = monthly.withColumn("n", F.sum("n").over(pair.orderBy("month"))).groupBy("label", "term").agg(
         F.sort_array(F.collect_list(F.struct("month", "n"))).alias("running"))
-    terms = cut_lineage(terms, spread=False)
+    terms = store_rows(terms, "term_counts")
     # What each month adds to the documents, distinct terms and tokens of a class, and to the whole vocabulary.
     seen = terms.select("label", "term", F.col("running")[0]["month"].alias("month"))
     tokens = terms.select("label", F.explode(F.transform("running", lambda r, i: F.struct(
