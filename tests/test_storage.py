@@ -1,6 +1,7 @@
 """Exports, imports, stored tables and their rerun behaviour."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -127,3 +128,19 @@ def test_restored_model_equals_its_counts(spark, small):
     expected = counted.where("NOT term RLIKE '[\\t\\r\\n]'").union(docs.groupBy("label").agg(F.lit(None), F.count("*")))
     assert counted.where("term LIKE '% %'").count() > 0
     assert rows_of_spark(recipes.restore_model_job(spark, small))[1] == rows_of_spark(expected)[1]
+
+
+def test_tree_is_listed_and_read_by_tasks(spark, scratch):
+    # Made-up files for the test.
+    made = {"a/one.txt": b"x\ny", "a/deep/er/two.gz": b"not packed", "b c/%41+.txt": b"", "b c/_SUCCESS": b"z", ".c/three.txt": b"z"}
+    for name, content in made.items():
+        path = Path(scratch, "corpus/topics", name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+    shown = {f"corpus/topics/{name}": content for name, content in list(made.items())[:3]}
+    for folder in ("corpus", "corpus/topics"):
+        scan = scan_tree(spark, f"{scratch}/{folder}")
+        assert not scan.inputFiles()  # the driver holds no list of files
+        assert {r.path: bytes(r.content) for r in scan.collect()} == shown
+        assert {r.path: r.n_bytes for r in scan.collect()} == {path: len(content) for path, content in shown.items()}
+        assert "read" not in scan.select("path")._jdf.queryExecution().optimizedPlan().toString()
