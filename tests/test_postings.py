@@ -1,5 +1,7 @@
 """Terms are counted in the rows of their documents."""
 
+import pytest
+
 from lexibayes.operators import counts, index, model as nb
 from lexibayes.operators.terms import term_arrays
 
@@ -33,3 +35,25 @@ def test_rare_terms_are_dropped_without_a_second_count(spark):
     kept = nb.prune_rare_terms(counts.class_term_counts_from_arrays(docs), 2)
     assert sorted(map(tuple, kept.collect())) == [("a", "x", 1), ("b", "x", 1), ("b", "z", 2)]
     assert _plan(kept).count("Generate") == 1
+
+
+@pytest.mark.parametrize("most", [None])
+def test_a_larger_index_is_sorted_by_more_tasks(spark, monkeypatch, most):
+    monkeypatch.setattr(index, "TASK_POSTINGS", 40)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)  # lists go on from one batch to the next
+    expected = {"all": range(300), "some": range(0, 300, 2), **{f"one{i}": [i] for i in range(30)}}
+    rows = [(term, f"d{i:03}", i + 1) for term, docs in expected.items() for i in docs]
+    postings = spark.createDataFrame(rows, "term string, doc_id string, tf bigint")
+    try:
+        grouped = index.posting_blocks(postings, most) if most else index.inverted_index(postings)
+        found = grouped.collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert grouped.rdd.getNumPartitions() == 12  # 480 postings
+    lists = {}
+    for row in sorted(found, key=lambda r: (r.term, r.block)) if most else found:
+        lists.setdefault(row.term, []).extend((p.doc_id, p.tf) for p in row.postings)
+        assert not most or len(row.postings) <= most and row.first_doc == row.postings[0].doc_id
+    assert lists == {term: [(f"d{i:03}", i + 1) for i in docs] for term, docs in expected.items()}
+    assert most or len(found) == len(expected)
+    assert most is None or len({(r.term, r.block) for r in found}) == len(found)
