@@ -37,7 +37,7 @@ def test_rare_terms_are_dropped_without_a_second_count(spark):
     assert _plan(kept).count("Generate") == 1
 
 
-@pytest.mark.parametrize("most", [None])
+@pytest.mark.parametrize("most", [None, 3, 7])
 def test_a_larger_index_is_sorted_by_more_tasks(spark, monkeypatch, most):
     monkeypatch.setattr(index, "TASK_POSTINGS", 40)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)  # lists go on from one batch to the next
